@@ -151,3 +151,18 @@ def identifier_worklist(spark: SparkSession, folder: str,
 def flagged_mentions(spark: SparkSession, folder: str) -> DataFrame:
     """Match rows with a found-in-corpus flag, the input of the audit sample."""
     return matches(spark, folder).withColumn("found_in_corpus", F.col("corpus_id").isNotNull())
+
+
+def sample_rows(spark: SparkSession, folder: str, repository: str = DEFAULT_REPOSITORY,
+                n: int = 500, seed: int = 12) -> DataFrame:
+    """A reproducible sample of one repository's distinct cited accessions."""
+    from citeweave.operators.sampling import sample_accessions
+    return sample_accessions(corpus(spark, folder), repository, n, seed)
+
+
+def audit_sample(spark: SparkSession, folder: str, n: int = 50, seed: int = 113) -> DataFrame:
+    """Cluster samples of citing DOIs per pool and repository for manual review."""
+    from citeweave.operators.sampling import audit_sample as draw
+    corp = corpus(spark, folder)
+    found = matches(spark, folder)
+    return draw(found, corp, M.corpus_unmatched(corp, found), n, seed)
