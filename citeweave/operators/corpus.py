@@ -81,6 +81,12 @@ def corpus_doi_pairs(raw: DataFrame) -> DataFrame:
             .distinct())
 
 
+def doi_pairs_of_corpus(corpus: DataFrame) -> DataFrame:
+    """Distinct (doi_source, doi_target) of a typed corpus where both ends are DOIs."""
+    both = corpus.filter(F.col("publication_is_doi") & F.col("dataset_is_doi"))
+    return both.select(F.col("publication").alias("doi_source"), F.col("dataset").alias("doi_target")).distinct()
+
+
 def select_repository(df: DataFrame, col: str, name: str, ignore_case: bool = True) -> DataFrame:
     """Rows of one repository, by exact or case-insensitive name."""
     if ignore_case:

@@ -159,29 +159,40 @@ def rollup_in_corpus(pairs: DataFrame, relation_doi: DataFrame) -> DataFrame:
     return joined.withColumn("in_corpus", F.coalesce(F.col("__hit"), F.lit(False))).drop("__hit")
 
 
-def graph_reconciliation(entities: DataFrame, relations: DataFrame,
-                         doi_pairs: DataFrame) -> dict[str, DataFrame]:
-    """All graph outputs from entity and relation tables and corpus DOI pairs.
+def reconcile_edges(extracted: DataFrame, types: DataFrame, dois: DataFrame,
+                    doi_pairs: DataFrame) -> dict[str, DataFrame]:
+    """Reconcile extracted edges with entity types and DOIs and corpus DOI pairs.
 
-    Returns ``edges`` (analysed edges), ``provenance``, ``relation_doi`` and
-    ``relation`` (the per-pair crosstab with types and corpus flag).
+    Returns ``edges`` (analysed edges), ``provenance``, ``endpoints``,
+    ``types_used``, ``relation_doi`` and ``relation`` (the per-pair crosstab
+    with endpoint types and corpus flag).
     """
-    types = entity_types(entities)
-    datasets = ids_of_type(types, "dataset")
-    extracted = relations_touching(relations, datasets)
     edges = flatten_relations(extracted)
     provenance = relation_provenance(edges)
     ends = endpoint_ids(edges)
     types_used = restrict_to_ids(types, ends)
-    dois_used = restrict_to_ids(entity_dois(entities), ends)
-    crosstab = relation_crosstab(edges)
-    typed = attach_endpoint_types(crosstab, types_used)
+    dois_used = restrict_to_ids(dois, ends)
+    typed = attach_endpoint_types(relation_crosstab(edges), types_used)
     pairs = typed.select("source", "target", "source_type", "target_type")
     relation_doi = flag_in_corpus(expand_to_dois(pairs, dois_used), doi_pairs).select(
         "source", "target", "source_type", "target_type", "doi_source", "doi_target", "in_corpus")
     relation = rollup_in_corpus(typed, relation_doi).select(
         "source", "target", *ANALYSED_RELATION_TYPES, "source_type", "target_type", "in_corpus")
-    return {"edges": edges, "extracted": extracted, "provenance": provenance,
-            "relation_doi": relation_doi, "relation": relation, "types": types,
-            "dois": entity_dois(entities), "datasets": datasets, "endpoints": ends,
-            "types_used": types_used}
+    return {"edges": edges, "provenance": provenance, "endpoints": ends, "types_used": types_used,
+            "relation_doi": relation_doi, "relation": relation}
+
+
+def graph_reconciliation(entities: DataFrame, relations: DataFrame,
+                         doi_pairs: DataFrame) -> dict[str, DataFrame]:
+    """All graph outputs from entity and relation tables and corpus DOI pairs.
+
+    Adds ``types``, ``dois``, ``datasets`` and ``extracted`` (edges touching
+    a dataset) to the outputs of ``reconcile_edges``.
+    """
+    types = entity_types(entities)
+    dois = entity_dois(entities)
+    datasets = ids_of_type(types, "dataset")
+    extracted = relations_touching(relations, datasets)
+    out = reconcile_edges(extracted, types, dois, doi_pairs)
+    out.update({"types": types, "dois": dois, "datasets": datasets, "extracted": extracted})
+    return out
