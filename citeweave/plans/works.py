@@ -80,9 +80,12 @@ def works_lineage_ror(spark: SparkSession, folder: str) -> DataFrame:
 def works_cohort_extract(spark: SparkSession, folder: str,
                          institutions: list[str] | None = None,
                          years: tuple[int, int] = (2013, 2024)) -> DataFrame:
-    """Harvested records of one institution group over a year range."""
+    """Harvested records of one institution group over a year range, by id, doi and date.
+
+    The command-line job writes every harvested field of the same rows.
+    """
     urls = institutions or list(cohort(spark, folder).values())
-    return W.filter_snapshot(raw_works(spark, folder), urls, years).select(*W.HARVESTED_WORK_FIELDS)
+    return W.filter_snapshot(raw_works(spark, folder), urls, years).select("id", "doi", "publication_date")
 
 
 def entities_by_dois(spark: SparkSession, folder: str) -> DataFrame:
