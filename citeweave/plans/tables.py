@@ -16,9 +16,24 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def spread_small_scan(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer splits than the cluster has cores.
+
+    A table stored as a few large row groups is read by a few tasks, and the
+    per-row work fused into the scan (regular expressions, JSON parsing) then
+    runs on those cores only.  Below the core count the rows are dealt out
+    round-robin; a large table already has many splits and is left alone.
+    Projections and filters still reach the scan below the exchange.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A landed table.  Column pruning and filters reach the Parquet scan."""
-    return spark.read.parquet(table_path(folder, name))
+    return spread_small_scan(spark.read.parquet(table_path(folder, name)))
 
 
 def read_table_in_order(spark: SparkSession, folder: str, name: str) -> DataFrame:
