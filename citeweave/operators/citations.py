@@ -173,6 +173,14 @@ def subject_counts(citations: DataFrame) -> DataFrame:
     return subjects.groupBy("subject").agg(F.count(F.lit(1)).alias("n"))
 
 
+def institution_domain_counts(citations: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Citations per (institution, citing work's topic domain); unknown domains are left out."""
+    flags = [affiliation_flag(lb) for lb in labels]
+    rows = label_rows(citations.filter(F.col("citing_topic_domain").isNotNull())
+                      .select("citing_topic_domain", *flags), list(labels))
+    return rows.groupBy("label", "citing_topic_domain").agg(F.count(F.lit(1)).alias("n"))
+
+
 def top_k_with_other(counts: DataFrame, key: str, k: int, other: str = "other") -> DataFrame:
     """Keep the ``k`` largest counts by name; sum the rest (and a real ``other``) as ``other``.
 

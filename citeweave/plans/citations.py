@@ -11,6 +11,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.operators import citations as CT
+from citeweave.operators.mentions import value_counts
 from citeweave.operators.metadata import repository_subjects, resolve_doi_metadata
 from citeweave.plans import coverage, records, works
 from citeweave.plans.tables import read_table
@@ -84,6 +85,13 @@ def top_repositories(spark: SparkSession, folder: str,
     return CT.top_repositories(table, labels[0], k)
 
 
+def institution_domain_counts(spark: SparkSession, folder: str,
+                              institutions: Mapping[str, str] | None = None) -> DataFrame:
+    """Deduplicated citations of each cohort institution by the citing work's topic domain."""
+    table, labels = deduplicated_citations(spark, folder, institutions)
+    return CT.institution_domain_counts(table, labels)
+
+
 # -- one repository's depositors and citing fields -----------------------------
 
 def corpus_citing_works_full(spark: SparkSession, folder: str,
@@ -99,6 +107,16 @@ def corpus_citing_works(spark: SparkSession, folder: str,
         "citing_primary_topic", "citing_topic_field", "publication_year")
 
 
+def citing_domain_counts(spark: SparkSession, folder: str,
+                         repository: str = coverage.DEFAULT_REPOSITORY) -> DataFrame:
+    """One repository's corpus citations by the citing work's topic domain, largest first.
+
+    Citations whose citing work is unknown or has no topic are left out.
+    """
+    cited = corpus_citing_works_full(spark, folder, repository)
+    return value_counts(cited, "citing_topic_domain")
+
+
 def corpus_depositor_contacts(spark: SparkSession, folder: str,
                               repository: str = coverage.DEFAULT_REPOSITORY) -> DataFrame:
     """One repository's assertions with depositor contacts by accession."""

@@ -32,3 +32,11 @@ bucketed AS (
 SELECT field, n, n / sum(n) OVER () AS share,
        printf('%s (%.1f%%)', field, 100.0 * n / sum(n) OVER ()) AS label
 FROM bucketed"""
+
+CITING_DOMAIN_COUNTS_SQL = f"""WITH {CORPUS_CTES.strip()},{WORK_CTES},
+domains AS (
+  SELECT d.topic_domain AS citing_topic_domain
+  FROM corpus c LEFT JOIN (SELECT * FROM dedup WHERE doi IS NOT NULL) d ON c.publication = d.doi
+  WHERE {GEO_FILTER.replace('repository', 'c.repository')})
+SELECT citing_topic_domain, count(*) AS n FROM domains
+WHERE citing_topic_domain IS NOT NULL GROUP BY 1"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.operators import metadata as MD
 from citeweave.operators import records as R
+from citeweave.operators.mentions import value_counts
 from citeweave.plans import coverage
 from citeweave.plans.tables import read_table
 
@@ -44,6 +45,15 @@ def record_contacts(spark: SparkSession, folder: str) -> DataFrame:
     return contacts(spark, folder)
 
 
+def contact_institute_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Accession records per depositor contact institute, largest first.
+
+    Records without an institute count as one null group, so the counts add
+    up to the number of records and show how many depositors are unknown.
+    """
+    return value_counts(contacts(spark, folder), "contact_institute", dropna=False)
+
+
 def record_field_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Occurrences of each key in each record."""
     return R.record_field_counts(R.record_fields(records(spark, folder)))

@@ -61,6 +61,9 @@ RECORD_PAIRS_SQL = f"WITH {RECORD_CTES.strip()} SELECT * FROM fields"
 
 RECORD_CONTACTS_SQL = f"WITH {RECORD_CTES.strip()} SELECT * FROM contacts"
 
+CONTACT_INSTITUTE_COUNTS_SQL = f"""WITH {RECORD_CTES.strip()}
+SELECT contact_institute, count(*) AS n FROM contacts GROUP BY 1"""
+
 RECORD_FIELD_COUNTS_SQL = f"WITH {RECORD_CTES.strip()} SELECT * FROM field_counts"
 
 RECORD_FIELD_STATS_SQL = f"""WITH {RECORD_CTES.strip()},

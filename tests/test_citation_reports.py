@@ -72,3 +72,14 @@ def test_top_repositories_match_recount(dedup):
         merged["other"] = merged.get("other", 0) + sum(n for _, n in rest)
         want = sorted(merged.items(), key=lambda kv: (kv[0] == "other", -kv[1], kv[0]))
     assert got == want
+
+
+def test_domain_counts_match_recount(dedup):
+    table, labels, pdf = dedup
+    got = {(r["label"], r["citing_topic_domain"]): r["n"]
+           for r in CT.institution_domain_counts(table, labels).collect()}
+    want = Counter()
+    for label, rows in _rows_per_label(pdf, labels):
+        for domain in rows["citing_topic_domain"].dropna():
+            want[(label, domain)] += 1
+    assert got == dict(want)

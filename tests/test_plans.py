@@ -17,12 +17,12 @@ JOBS = {
             "institution_ror_map", "works_lineage_ror", "works_cohort_extract", "entities_by_dois", "works_per_year",
             "work_type_counts", "topic_domain_counts", "work_affiliation_flags"],
     records: ["record_ingest", "record_fields", "record_contacts", "record_field_counts", "record_field_stats",
-              "pending_accessions", "distinct_affiliations", "affiliation_queries", "first_candidate",
+              "pending_accessions", "contact_institute_counts", "distinct_affiliations", "affiliation_queries", "first_candidate",
               "affiliation_reconcile", "datacite_metadata", "crossref_metadata", "doi_metadata_resolve",
               "repository_subjects", "record_batches_union"],
     citations: ["consolidate_citations", "dedup_citations", "institution_citation_summary", "citations_per_year",
-                "subject_counts", "top_repositories", "corpus_citing_works", "corpus_depositor_contacts",
-                "repository_affiliations", "top_field_shares", "fill_cited_metadata", "fill_subjects_by_repository"],
+                "subject_counts", "top_repositories", "institution_domain_counts", "corpus_citing_works", "corpus_depositor_contacts",
+                "repository_affiliations", "top_field_shares", "citing_domain_counts", "fill_cited_metadata", "fill_subjects_by_repository"],
     profiling: ["completeness_report", "field_type_profile"],
 }
 CASES = [(module, name) for module, names in JOBS.items() for name in names]
