@@ -57,6 +57,9 @@ candidates AS (
 
 PARSED_RECORDS_SQL = f"WITH {RECORD_CTES.strip()} SELECT * FROM recs"
 
+REJECTED_LINES_SQL = """SELECT file_name, line_no, line FROM record_lines
+WHERE NOT CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END"""
+
 RECORD_PAIRS_SQL = f"WITH {RECORD_CTES.strip()} SELECT * FROM fields"
 
 RECORD_CONTACTS_SQL = f"WITH {RECORD_CTES.strip()} SELECT * FROM contacts"

@@ -16,7 +16,7 @@ JOBS = {
     works: ["flatten_works", "work_institution_sets", "work_funder_set", "work_primary_topic", "dedup_works",
             "institution_ror_map", "works_lineage_ror", "works_cohort_extract", "entities_by_dois", "works_per_year",
             "work_type_counts", "topic_domain_counts", "work_affiliation_flags"],
-    records: ["record_ingest", "record_fields", "record_contacts", "record_field_counts", "record_field_stats",
+    records: ["record_ingest", "record_rejects", "record_fields", "record_contacts", "record_field_counts", "record_field_stats",
               "pending_accessions", "contact_institute_counts", "distinct_affiliations", "affiliation_queries", "first_candidate",
               "affiliation_reconcile", "datacite_metadata", "crossref_metadata", "doi_metadata_resolve",
               "repository_subjects", "record_batches_union"],
