@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from citeweave.operators import corpus as C
 from citeweave.operators import mentions as M
 from citeweave.plans.tables import read_table
+from citeweave.session import materialize
 
 DEFAULT_REPOSITORY = "Gene Expression Omnibus"
 
@@ -161,8 +162,13 @@ def sample_rows(spark: SparkSession, folder: str, repository: str = DEFAULT_REPO
 
 
 def audit_sample(spark: SparkSession, folder: str, n: int = 50, seed: int = 113) -> DataFrame:
-    """Cluster samples of citing DOIs per pool and repository for manual review."""
+    """Cluster samples of citing DOIs per pool and repository for manual review.
+
+    The three pools all read the typed corpus and the mention-to-corpus
+    matches, so both are written once as tables in the checkpoint folder
+    rather than recomputed once per pool.
+    """
     from citeweave.operators.sampling import audit_sample as draw
-    corp = corpus(spark, folder)
-    found = matches(spark, folder)
+    corp = materialize(corpus(spark, folder), "audit-corpus")
+    found = materialize(M.match_corpus(publication_dois(spark, folder), corp), "audit-matches")
     return draw(found, corp, M.corpus_unmatched(corp, found), n, seed)

@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job relies on: UTC timestamps, adaptive execution with skew
 # splitting, and no web UI.
@@ -49,6 +49,22 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return local
 
 
+def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
+    """Compute ``df`` once into a Parquet table in the shared checkpoint folder.
+
+    For an intermediate table that several branches of one job read: the
+    branches then scan the stored table (with column pruning and pushed
+    filters) instead of each recomputing it, and a lost executor re-reads
+    the stored table rather than replaying the whole plan.  The table goes
+    to a fresh sub-folder of ``spark.checkpoint.dir``, never to executor-local
+    disk; it is computed by one job, unlike an eager ``checkpoint()`` of an
+    uncached plan, which runs the plan twice.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A fresh sub-folder of the checkpoint folder for intermediate tables."""
     base = checkpoint_dir(spark).rstrip("/")
