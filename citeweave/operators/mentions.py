@@ -54,6 +54,22 @@ def dedup_mentions(mentions: DataFrame) -> DataFrame:
                       ["repository_europepmc", "EXTID", "SOURCE"])
 
 
+def repository_conflicts(mentions: DataFrame) -> DataFrame:
+    """(PMCID, accession_number) pairs filed under two or more repositories.
+
+    ``dedup_mentions`` keeps one row per pair, so this lists the pairs it
+    merged across repositories: the sorted distinct repository names and
+    their number.  Keys are as in ``dedup_mentions`` (PMCID required,
+    accessions case-sensitive).  The set per pair is bounded by the number
+    of repositories and is combined map-side, so a hot accession stays cheap.
+    """
+    grouped = (mentions.filter(F.col("PMCID").isNotNull())
+               .groupBy("PMCID", "accession_number")
+               .agg(F.array_sort(F.collect_set("repository_europepmc")).alias("repositories")))
+    return (grouped.withColumn("n_repositories", F.size("repositories").cast("bigint"))
+            .filter(F.col("n_repositories") > 1))
+
+
 def normalize_dois(df: DataFrame, col: str = "DOI", out: str = "doi_clean") -> DataFrame:
     """Add the canonical DOI of ``col`` (null when it is not a DOI)."""
     return df.withColumn(out, clean_doi(col))

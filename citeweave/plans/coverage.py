@@ -69,6 +69,11 @@ def mention_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return deduplicated_mentions(spark, folder)
 
 
+def mention_repository_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Mention pairs filed under more than one repository, with the repositories."""
+    return M.repository_conflicts(M.mention_rows(read_table(spark, folder, "text_mentions")))
+
+
 def clean_crosswalk(spark: SparkSession, folder: str) -> DataFrame:
     """The cleaned article id crosswalk."""
     return crosswalk(spark, folder)

@@ -193,3 +193,10 @@ m AS (
 SELECT field_name, num_missing, total, num_missing::DOUBLE / total AS share_missing,
        printf('%.2f%%', 100.0 * num_missing / total) AS pct_missing
 FROM m, t"""
+
+REPOSITORY_CONFLICTS_SQL = f"""WITH {MENTION_CTES.strip()}
+SELECT PMCID, accession_number,
+       list_sort(list(DISTINCT repository_europepmc) FILTER (WHERE repository_europepmc IS NOT NULL)) AS repositories,
+       count(DISTINCT repository_europepmc) AS n_repositories
+FROM raw_mentions WHERE PMCID IS NOT NULL
+GROUP BY PMCID, accession_number HAVING count(DISTINCT repository_europepmc) > 1"""

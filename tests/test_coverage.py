@@ -108,3 +108,18 @@ def test_null_profile_sums_to_row_count(case):
     total = mpd.count()
     for r in M.null_profile(mpd).collect():
         assert r.num_null + r.num_not_null == total
+
+
+def test_repository_conflicts_lists_pairs_filed_twice(spark):
+    from builders import mentions
+    from citeweave.operators import mentions as M
+    rows = mentions(spark, [
+        ("geo", "GSE1", "PMC1"), ("arrayexpress", "GSE1", "PMC1"), ("geo", "GSE1", "PMC1"),  # two repositories, a repeat
+        ("geo", "gse1", "PMC1"),                                                           # other case: its own pair
+        ("pdb", "1abc", None), ("uniprot", "1abc", None),                                  # no PMCID: not a mention key
+        ("pdb", "NA", "PMC2"), ("ena", None, "PMC2"),                                      # missing accession both ways
+        ("ena", "ERR1", "PMC3"),
+    ])
+    got = sorted((r.PMCID, r.accession_number, list(r.repositories), r.n_repositories)
+                 for r in M.repository_conflicts(M.mention_rows(rows)).collect())
+    assert got == [("PMC1", "GSE1", ["arrayexpress", "geo"], 2), ("PMC2", None, ["ena", "pdb"], 2)]

@@ -5,7 +5,7 @@ import pytest
 from citeweave.plans import citations, coverage, graph, profiling, records, works
 
 JOBS = {
-    coverage: ["normalize_dois", "classify_identifiers", "corpus_doi_pairs", "mention_ingest", "clean_crosswalk",
+    coverage: ["normalize_dois", "classify_identifiers", "corpus_doi_pairs", "mention_ingest", "mention_repository_conflicts", "clean_crosswalk",
                "mention_publication_dois", "mention_corpus_matches", "mention_coverage", "mentions_outside_corpus",
                "corpus_unmatched", "doi_overlap", "corpus_accession_repositories", "accession_prefix_counts",
                "duplicate_keys", "null_profile", "mention_repository_counts", "accession_multiplicity", "sample_rows",
