@@ -2,9 +2,10 @@
 
 The last token of a word's encoding follows from the encodings of its shorter
 prefixes: it is the one token that ends the word and that BPE would leave apart
-from the last token before it.  So the distinct words of a batch are put in
-order, which walks their trie depth first, and every prefix that words share is
-encoded once.  Frequent words stay in a bounded cache from batch to batch.
+from the last token before it.  So the distinct words of a batch form a trie, the
+last-token state passes from each prefix to those below it, and every prefix
+that words share is encoded once.  Frequent words stay in a bounded cache from
+batch to batch.
 
 Texts are cut before a blank that follows a visible character.  BPE never joins
 anything across such a place, so the parts can be encoded apart.
@@ -21,17 +22,23 @@ import regex
 from pyspark.sql import DataFrame
 
 from citeweave.llm.mapping import map_texts
+from citeweave.llm.text_arrays import BASE
 from citeweave.llm.vocabulary import PIECE_PATTERN, Vocabulary, parse_vocabulary
 
 CACHED_PARTS = 400_000
 CACHED_PAIRS = 800_000
 BATCH_CHARS = 4_000_000
+DEPTH = 32  # bytes of the words that go through the trie; longer ones are walked alone
 WHITE = "\t-\r \x85\xa0  -     　"
 _IRREGULAR = re.compile(rf"^ |[{WHITE}] ")
 _CUT = re.compile(rf"(?<=[^{WHITE}])(?= )")
 _PIECES = regex.compile(PIECE_PATTERN)
 
 
+# Tokens are looked up by hash; letters here keep their case.
+BYTE_HASH = np.random.default_rng(9).integers(0, 1 << 64, 256, dtype=np.uint64)
+
+
 class WordTrie:
     """Encodes words with one vocabulary; see the module's description."""
 
@@ -41,10 +48,23 @@ class WordTrie:
         halves = {whole: pair for pair, whole in vocabulary.merges.items()}
         self.rank = {whole: rank for rank, whole in enumerate(vocabulary.merges.values())}
         self.halves = halves
+        self.lengths = np.array([len(piece) for piece in vocabulary.pieces])
+        self.shift = np.cumprod(np.r_[np.uint64(1), np.full(DEPTH, BASE)])
+        short = {piece: token for piece, token in vocabulary.ids.items() if len(piece) <= DEPTH}
+        keys = np.array([self._key(piece) for piece in short], np.uint64)
+        order = np.argsort(keys)
+        self.token_keys, self.token_ids = keys[order], np.array(list(short.values()))[order]
         self.apart: dict[int, bool] = {}
         self.after_blank: dict[str, bytes] = {}
         self.at_start: dict[str, bytes] = {}
 
+    @staticmethod
+    def _key(piece: bytes) -> int:
+        key = 0
+        for letter in piece:
+            key = (key * int(BASE) + int(BYTE_HASH[letter])) & 0xFFFFFFFFFFFFFFFF
+        return key
+
     def _edge(self, token: int, side: int) -> Iterable[tuple[int, float]]:
         """The tokens that lie at one end of ``token`` while it is merged, each with the rank that ends it."""
         until = float("inf")
@@ -65,39 +85,80 @@ class WordTrie:
                     return False
         return True
 
-    def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
-        """Ids of each distinct word, as little-endian unsigned 32-bit integers."""
-        ids, pieces, apart, longest = self.vocabulary.ids, self.vocabulary.pieces, self.apart, self.longest
-        encoded: dict[bytes, bytes] = {}
+    def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Whether each pair of tokens stays apart; every distinct pair is worked out once."""
+        pairs, place = np.unique(left.astype(np.int64) << 32 | right, return_inverse=True)
+        free = np.empty(len(pairs), bool)
+        for k, pair in enumerate(pairs.tolist()):
+            known = self.apart.get(pair)
+            if known is None:
+                known = self.apart[pair] = self.stay_apart(pair >> 32, pair & 0xFFFFFFFF)
+            free[k] = known
+        return free[place]
+
+    def _encode_long(self, word: bytes) -> bytes:
+        """One word of any length, prefix by prefix."""
         last = [0]
-        before = b""
-        for word in sorted(words):
-            shared = 0
-            for a, b in zip(before, word, strict=False):
-                if a != b:
+        for end in range(1, len(word) + 1):
+            for start in range(max(0, end - self.longest), end):
+                token = self.vocabulary.ids.get(word[start:end])
+                if token is not None and (not start or self._may_follow(np.array([last[start]]), np.array([token]))[0]):
+                    break
+            last.append(token)
+        tokens, end = [], len(word)
+        while end:
+            tokens.append(last[end])
+            end -= self.lengths[last[end]]
+        return np.array(tokens[::-1], "<u4").tobytes()
+
+    def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
+        """Ids of each distinct word, as little-endian unsigned 32-bit integers.
+
+        Sorted words are the leaves of their trie in order: a prefix is a node
+        of its own where a word first differs from the one before.  All nodes
+        of one depth are worked out together.
+        """
+        words = sorted(words)
+        encoded = {word: self._encode_long(word) for word in words if len(word) > DEPTH}
+        words = [word for word in words if len(word) <= DEPTH]
+        if not words:
+            return encoded
+        count, size = len(words), np.fromiter(map(len, words), np.int64, len(words))
+        letters = np.array(words, f"S{DEPTH}").view(np.uint8).reshape(count, DEPTH)
+        shared = np.zeros(count, np.int64)
+        shared[1:] = np.minimum(np.logical_and.accumulate(letters[1:] == letters[:-1], axis=1).sum(1),
+                                np.minimum(size[1:], size[:-1]))
+        prefix = np.zeros((DEPTH + 1, count), np.uint64)
+        last = np.zeros((DEPTH + 1, count), np.int64)
+        for end in range(1, int(size.max()) + 1):
+            prefix[end] = prefix[end - 1] * BASE + BYTE_HASH[letters[:, end - 1]]
+            own = (shared < end) & (size >= end)
+            open_nodes = np.flatnonzero(own)
+            for start in range(end):
+                if not len(open_nodes):
                     break
-                shared += 1
-            del last[shared + 1:]
-            for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - longest), end):
-                    token = ids.get(word[start:end])
-                    if token is None:
-                        continue
-                    if not start:
-                        break
-                    pair = last[start] << 32 | token
-                    free = apart.get(pair)
-                    if free is None:
-                        free = apart[pair] = self.stay_apart(last[start], token)
-                    if free:
-                        break
-                last.append(token)
-            tokens, end = [], len(word)
-            while end:
-                tokens.append(last[end])
-                end -= len(pieces[last[end]])
-            encoded[word] = np.array(tokens[::-1], "<u4").tobytes()
-            before = word
+                keys = prefix[end, open_nodes] - prefix[start, open_nodes] * self.shift[end - start]
+                slot = np.minimum(np.searchsorted(self.token_keys, keys), len(self.token_keys) - 1)
+                hit = np.flatnonzero(self.token_keys[slot] == keys)
+                tokens = self.token_ids[slot[hit]]
+                if start:
+                    free = self._may_follow(last[start, open_nodes[hit]], tokens)
+                    hit, tokens = hit[free], tokens[free]
+                last[end, open_nodes[hit]] = tokens
+                open_nodes = np.delete(open_nodes, hit)
+            # A shared prefix takes the state of the word that brought it in.
+            last[end] = last[end, np.maximum.accumulate(np.where(own, np.arange(count), 0))]
+        found, end = np.zeros((DEPTH, count), "<u4"), size.copy()
+        total = np.zeros(count, np.int64)
+        while end.any():
+            rows = np.flatnonzero(end)
+            tokens = last[end[rows], rows]
+            found[DEPTH - 1 - total[rows], rows] = tokens
+            end[rows] -= self.lengths[tokens]
+            total[rows] += 1
+        packed = np.ascontiguousarray(found.T).tobytes()
+        for k, (word, tokens) in enumerate(zip(words, total.tolist(), strict=True)):
+            encoded[word] = packed[4 * ((k + 1) * DEPTH - tokens):4 * (k + 1) * DEPTH]
         return encoded
 
     def _learn(self, parts: set[str], blank: str, known: dict[str, bytes]) -> None:

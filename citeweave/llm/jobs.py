@@ -8,8 +8,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.llm import quality, toxicity
+from citeweave.llm import bpe, near_duplicates, quality, token_counts, toxicity
 from citeweave.llm.labels import fold
+from citeweave.llm.vocabulary import read_tokenizer
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -33,3 +34,25 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     documents = _table(spark, folder, "documents").select("doc_id", "text")
     model = quality.fit_quality(documents, _table(spark, folder, "labels"))
     return _judged(quality.add_quality(documents, model), quality.FOLDS, quality.HELD_OUT)
+
+
+def document_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85 % of their three-word shingles: doc_id, n_shingles, component_id, kept."""
+    return near_duplicates.near_duplicate_groups(_table(spark, folder, "documents"), shingle_words=3, similarity=85)
+
+
+def document_token_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document and whether they exceed a 512-token window: doc_id, n_bytes, n_tokens, over_limit."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    counted = token_counts.add_token_counts(documents, read_tokenizer(spark))
+    return counted.select("doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"),
+                          "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them: doc_id, n_tokens, ids_sha256, decoded_sha256."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    encoded = bpe.add_tokens(documents, read_tokenizer(spark), decoded="decoded")
+    return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("token_ids", 256).alias("ids_sha256"),
+                          F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
