@@ -5,10 +5,11 @@ Each job takes (spark, tables_folder) and covers its whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.llm import bpe, near_duplicates, quality, token_counts, toxicity
+from citeweave.llm import (bpe, decontamination, near_duplicates, nearest, personal_data, quality, token_counts, toxicity,
+                           url_rules)
 from citeweave.llm.labels import fold
 from citeweave.llm.vocabulary import read_tokenizer
 
@@ -56,3 +57,39 @@ def document_encodings(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("doc_id", (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("token_ids", 256).alias("ids_sha256"),
                           F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Personal data in every document: counts by kind, a digest of the pattern spans, and all spans as text."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text")
+    found = personal_data.add_personal_data(documents, personal_data.fit_personal_data(documents))
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id", *[F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+                    for kind in personal_data.KINDS],
+        F.sha2(joined(F.filter("spans", lambda s: s["exact"])).cast("binary"), 256).alias("base_sha256"),
+        joined(F.col("spans")).alias("spans"))
+
+
+def document_benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Benchmark items found in documents: doc_id, item_id, matched, windows."""
+    return decontamination.benchmark_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+# (verdict, host, path prefix) of the curated URL rules.
+CURATED_URL_RULES = [("block", "net", "/"), ("allow", "example.net", "/en/"), ("block", "example.com", "/de/"),
+                     ("allow", "org", "/fr/")]
+
+
+def page_url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each page's URL is blocked or allowed: page_id, host, path, rule, verdict."""
+    return url_rules.judge_urls(_table(spark, folder, "pages"), CURATED_URL_RULES)
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest embeddings of every twentieth one: query_id, rank, vec_id, score."""
+    embeddings = _table(spark, folder, "embeddings")
+    return nearest.nearest_vectors(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
