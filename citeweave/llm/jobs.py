@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.llm import (bpe, decontamination, near_duplicates, nearest, personal_data, quality, token_counts, toxicity,
-                           url_rules)
+from citeweave.llm import (bpe, decontamination, language_model, near_duplicates, nearest, personal_data, quality,
+                           token_counts, toxicity, url_rules)
 from citeweave.llm.labels import fold
 from citeweave.llm.vocabulary import read_tokenizer
 
@@ -93,3 +93,9 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest embeddings of every twentieth one: query_id, rank, vec_id, score."""
     embeddings = _table(spark, folder, "embeddings")
     return nearest.nearest_vectors(embeddings, embeddings.where("vec_id % 20 = 0"), k=20)
+
+
+def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the corpus predicts each document: doc_id, n_words, log_score and the mean log score of a word."""
+    scored = language_model.corpus_scores(_table(spark, folder, "documents"))
+    return scored.withColumn("mean_log_score", F.col("log_score") / F.nullif(F.col("n_words"), F.lit(0)))

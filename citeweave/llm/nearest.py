@@ -142,7 +142,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 20) -> Data
     base, asked = _blocks(clean(vectors), BLOCK), _blocks(clean(queries), QUERY_BLOCK)
     bands = max(1, -(-clean(vectors).count() // (BLOCK * BAND)))
     asked_blocks = asked.select("block").distinct().count()
-    asked = asked.select(F.explode(F.sequence(F.lit(0), F.lit(bands - 1))).cast("long").alias("band"),
+    asked = asked.select(F.explode(F.sequence(F.lit(0).cast("long"), F.lit(bands - 1).cast("long"))).alias("band"),
                          F.col("block").alias("q_block"), "dim", F.col("ids").alias("q_ids"), F.col("vectors").alias("q_vectors"))
     base = base.select(F.pmod("block", F.lit(bands)).alias("band"), "block", "dim", "ids", "vectors")
     tiles = (asked.join(base, ["band", "dim"]).repartition(max(1, asked_blocks * bands), "band", "q_block")
