@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-import os
+import re
 import tempfile
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,20 +33,21 @@ def build_session(app_name: str = "citeweave", master: str | None = None,
     return spark
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder for intermediate tables that all executors share.
 
-    When the setting is absent (a local run or a test), a fresh folder under
-    the system temporary directory is created and registered, so that
-    ``DataFrame.checkpoint()`` and streaming checkpoints have somewhere to go.
+    It is the one the cluster names in ``spark.checkpoint.dir``.  A local
+    session without the setting gets a temporary folder of its own; on a
+    cluster that would leave parts of a table on every executor's disk, so the
+    setting is required there.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
-        return configured
-    local = tempfile.mkdtemp(prefix="citeweave-ckpt-")
+        return configured.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+    local = tempfile.mkdtemp(prefix="citeweave-")
     spark.conf.set("spark.checkpoint.dir", local)
-    spark.sparkContext.setCheckpointDir(local)
     return local
 
 
@@ -65,17 +67,19 @@ def materialize(df: DataFrame, name: str = "intermediate") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def scratch_path(spark: SparkSession, name: str) -> str:
-    """A fresh sub-folder of the checkpoint folder for intermediate tables."""
-    base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{os.getpid()}-{next(_counter)}"
-
+_made: list[str] = []
 
-def _count():
-    n = 0
-    while True:
-        n += 1
-        yield n
 
-
-_counter = _count()
+def scratch_path(spark: SparkSession, name: str) -> str:
+    """The path of a new folder for an intermediate table; no other run, past or present, has the same."""
+    path = f"{shared_folder(spark)}/{name}-{uuid.uuid4().hex}"
+    _made.append(path)
+    return path
+
+
+def remove_scratch(spark: SparkSession) -> None:
+    """Delete the intermediate tables that this process made, once no result reads them any more."""
+    jvm = spark.sparkContext._jvm
+    while _made:
+        path = jvm.org.apache.hadoop.fs.Path(_made.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
