@@ -1,4 +1,4 @@
-"""Labelled documents for fitting: which rows may be learned from, and a bounded sample of them."""
+"""What models are fitted on: labelled documents, and the most frequent entries of a count table."""
 
 from __future__ import annotations
 
@@ -27,3 +27,20 @@ def labelled_sample(documents: DataFrame, labels: DataFrame, label: str, folds:
              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(size))
     return (documents.select("doc_id", "text").join(F.broadcast(known), "doc_id")
             .select("doc_id", "label", "text"))
+
+
+def most_frequent(counts: DataFrame, column: str, size: int) -> DataFrame:
+    """The rows of ``counts`` with the largest ``column``, as many as fit in ``size``.
+
+    The cut is a level of the count, found from a histogram of at most a few
+    hundred levels, so nothing is sorted.  Rows at one level stay or go together.
+    """
+    level = F.floor(F.log2(column) * 8)
+    levels = counts.groupBy(level.alias("level")).agg(F.count("*").alias("rows")).collect()
+    least, kept = 1 << 20, 0
+    for row in sorted(levels, key=lambda row: -row.level):
+        kept += row.rows
+        if kept > size:
+            break
+        least = row.level
+    return counts.where(level >= least)

@@ -22,7 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.llm.labels import labelled_sample
+from citeweave.llm.labels import labelled_sample, most_frequent
 from citeweave.llm.mapping import map_texts
 from citeweave.llm.text_arrays import byte_grams, text_slices
 from citeweave.session import materialize
@@ -120,13 +120,13 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, n
     counts = (sample.where(counted).select("label", "text")
               .mapInArrow(document_counts, "gram long, toxic long, ordinary long")
               .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
-              .where(F.col("toxic") + F.col("ordinary") >= RARE)
-              .orderBy(F.desc(F.col("toxic") + F.col("ordinary")), "gram").limit(MODEL_GRAMS).toPandas())
+              .withColumn("n", F.col("toxic") + F.col("ordinary")).where(F.col("n") >= RARE))
+    counts = most_frequent(materialize(counts, "toxic-counts"), "n", MODEL_GRAMS).toPandas().sort_values(["n", "gram"])
     ratios = np.zeros(1 << SLOT_BITS, np.float32)
     if len(counts):
         grams = counts.gram.to_numpy().view(np.uint64)
         values = kneser_ney_ratio(grams, counts.toxic.to_numpy(), counts.ordinary.to_numpy())
-        ratios[_slots(grams[::-1])] = values[::-1]  # of two n-grams in one slot, the more frequent stays
+        ratios[_slots(grams)] = values  # of two n-grams in one slot, the more frequent stays
     seen = map_texts(sample.where(~counted), lambda texts: [list(evidence(texts, ratios))],
                      "evidence array<double>").select("label", "evidence").toPandas()
     if seen.label.nunique() < 2:
