@@ -111,7 +111,7 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     sizes = sorted(row[0] for row in items.select("size").distinct().collect())  # at most WINDOW values
     bits = (items.groupBy(F.shiftrightunsigned("gram", 70 - BITMAP_BITS).alias("cell"))
             .agg(F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(gram, {64 - BITMAP_BITS}) & 63 as int))")).alias("bits"))
-            .toPandas())  # at most 2 ** (BITMAP_BITS - 6) rows, whatever the benchmark's size
+            .toArrow().to_pandas())  # at most 2 ** (BITMAP_BITS - 6) rows, whatever the benchmark's size
     bitmap = np.zeros(1 << (BITMAP_BITS - 6), np.uint64)
     bitmap[bits.cell.to_numpy(np.int64)] = bits.bits.to_numpy(np.int64).view(np.uint64)
     shared = documents.sparkSession.sparkContext.broadcast(bitmap)

@@ -145,7 +145,7 @@ def corpus_scores(documents: DataFrame) -> DataFrame:
     counted = texts.mapInArrow(_word_counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
     counted = materialize(counted, "word-counts")
     total = counted.agg(F.sum("n")).first()[0] or 0
-    frequent = most_frequent(counted, "n", VOCABULARY).toPandas()
+    frequent = most_frequent(counted, "n", VOCABULARY).toArrow().to_pandas()
     hashes = frequent.word.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
     singles = np.append(frequent.n.to_numpy(np.int64)[order], max(total - int(frequent.n.sum()), 1)).astype(np.float64)
@@ -162,7 +162,7 @@ def corpus_scores(documents: DataFrame) -> DataFrame:
 
     table = materialize(by_part(texts.mapInArrow(pair_counts, _COUNTS)).mapInArrow(_merged_counts, _COUNTS), "pair-counts")
     top = most_frequent(table.select("pairs", "amounts").mapInArrow(_head, "pair long, n long"), "n", HEAD_PAIRS)
-    top = top.toPandas().sort_values("pair")
+    top = top.toArrow().to_pandas().sort_values("pair")
     head = context.broadcast((top.pair.to_numpy(np.int64).view(np.uint64), top.n.to_numpy(np.float64)))
 
     def backed_off(ids: np.ndarray) -> np.ndarray:

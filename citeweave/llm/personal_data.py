@@ -297,7 +297,7 @@ def fit_personal_data(documents: DataFrame) -> dict | None:
     """The tagger, trained on spans of the patterns in a bounded sample of texts; None if they hold none."""
     hinted = documents.select("text").where(F.col("text").rlike("@|[0-9]{3}"))
     sample = (hinted.select(F.xxhash64("text").alias("draw"), "text").orderBy("draw").limit(FIT_DOCUMENTS)
-              .mapInArrow(_training_windows, "windows binary, tags binary").toPandas())
+              .mapInArrow(_training_windows, "windows binary, tags binary").toArrow().to_pandas())
     if not len(sample):
         return None
     x = np.concatenate([np.frombuffer(b, np.int8).reshape(-1, WINDOW) for b in sample.windows])[:FIT_WINDOWS]

@@ -148,7 +148,7 @@ def _fit_bags(texts: pa.Array) -> list:
 def fit_quality(documents: DataFrame, labels: DataFrame) -> dict | None:
     """The attention network, learned from labelled documents outside the held-out fold; None without both labels."""
     sample = labelled_sample(documents, labels, "quality", FOLDS, HELD_OUT, FIT_DOCUMENTS)
-    bags = map_texts(sample, _fit_bags, "bag binary").select("doc_id", "label", "bag").toPandas()
+    bags = map_texts(sample, _fit_bags, "bag binary").select("doc_id", "label", "bag").toArrow().to_pandas()
     if bags.label.nunique() < 2:
         return None
     bags = bags.sort_values("doc_id", kind="stable")

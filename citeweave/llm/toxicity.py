@@ -121,14 +121,15 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, n
               .mapInArrow(document_counts, "gram long, toxic long, ordinary long")
               .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
               .withColumn("n", F.col("toxic") + F.col("ordinary")).where(F.col("n") >= RARE))
-    counts = most_frequent(materialize(counts, "toxic-counts"), "n", MODEL_GRAMS).toPandas().sort_values(["n", "gram"])
+    counts = most_frequent(materialize(counts, "toxic-counts"), "n", MODEL_GRAMS).toArrow().to_pandas().sort_values(["n", "gram"])
     ratios = np.zeros(1 << SLOT_BITS, np.float32)
     if len(counts):
         grams = counts.gram.to_numpy().view(np.uint64)
         values = kneser_ney_ratio(grams, counts.toxic.to_numpy(), counts.ordinary.to_numpy())
         ratios[_slots(grams)] = values  # of two n-grams in one slot, the more frequent stays
-    seen = map_texts(sample.where(~counted), lambda texts: [list(evidence(texts, ratios))],
-                     "evidence array<double>").select("label", "evidence").toPandas()
+    shared = documents.sparkSession.sparkContext.broadcast(ratios)
+    seen = map_texts(sample.where(~counted), lambda texts: [list(evidence(texts, shared.value))],
+                     "evidence array<double>").select("label", "evidence").toArrow().to_pandas()
     if seen.label.nunique() < 2:
         return ratios, np.zeros(len(WINDOWS) + 2)
     return ratios, fit_logistic(np.stack(seen.evidence), seen.label.to_numpy())
