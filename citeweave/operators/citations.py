@@ -169,7 +169,7 @@ def citations_per_year(citations: DataFrame, labels: Sequence[str]) -> DataFrame
 
 def subject_counts(citations: DataFrame) -> DataFrame:
     """One count per (citation, subject), as a frequency table."""
-    subjects = citations.select(F.explode("cited_subjects").alias("subject")).filter(F.col("subject").isNotNull())
+    subjects = citations.select(F.explode(F.array_distinct("cited_subjects")).alias("subject")).filter(F.col("subject").isNotNull())
     return subjects.groupBy("subject").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from citeweave.functions.identifiers import clean_doi
 from citeweave.operators.dedup import assert_unique
 
-# Timestamps in the corpus are ISO-8601 with 'Z' or a numeric offset,
-# optionally with fractional seconds.
-ISO_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]XXX"
+# Timestamps in the corpus are ISO-8601 with 'Z' or a numeric offset, with or
+# without a colon in it.  Seconds and their fraction are optional.
+ISO_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm[:ss][.SSSSSSSSS][XXX][XX]"
+ISO_OFFSET = "(Z|[+-][0-9]{2}:?[0-9]{2})$"
 
 CORPUS_COLUMNS = [
     "id", "title", "publisher", "journal", "repository", "publication", "dataset",
@@ -22,7 +23,7 @@ CORPUS_COLUMNS = [
 def parse_iso_timestamp(c: str | Column) -> Column:
     """UTC timestamp of ISO-8601 text; empty or unparseable text gives null."""
     col = F.col(c) if isinstance(c, str) else c
-    return F.try_to_timestamp(col, F.lit(ISO_TIMESTAMP_FORMAT))
+    return F.when(col.rlike(ISO_OFFSET), F.try_to_timestamp(col, F.lit(ISO_TIMESTAMP_FORMAT)))
 
 
 def classify_identifiers(df: DataFrame, col: str, keep_raw: bool = True) -> DataFrame:
@@ -148,3 +149,25 @@ def corpus_publication_dois(corpus: DataFrame) -> DataFrame:
     return (corpus.filter(F.col("publication_is_doi"))
             .select(F.col("publication").alias("DOI"))
             .distinct())
+
+
+def source_counts(corpus: DataFrame) -> DataFrame:
+    """Assertions per source, split by whether the dataset is a DOI or an accession number; null is a source."""
+    return corpus.groupBy("source").agg(
+        F.count(F.lit(1)).alias("n"), F.count_if("dataset_is_doi").alias("num_doi"),
+        F.count_if(F.col("dataset").isNotNull() & ~F.col("dataset_is_doi")).alias("num_accession"))
+
+
+def repository_distinct_counts(corpus: DataFrame) -> DataFrame:
+    """Per repository title, its assertions and the distinct datasets and publications, DOIs counted apart.
+
+    Values are counted once each by grouping, one pass per end, instead of one
+    expanded copy of the rows for every count.
+    """
+    def distinct(end: str, name: str) -> DataFrame:
+        values = corpus.groupBy("repository", end).agg(F.count(F.lit(1)).alias("rows"), F.max(f"{end}_is_doi").alias("doi"))
+        return values.groupBy("repository").agg(F.sum("rows").alias("n"), F.count(end).alias(f"num_{name}s"),
+                                                F.count_if("doi").alias(f"num_{name}_dois"))
+    publications = distinct("publication", "publication").withColumnRenamed("repository", "__repository").drop("n")
+    return (distinct("dataset", "dataset").join(publications, F.col("repository").eqNullSafe(F.col("__repository")))
+            .drop("__repository"))

@@ -105,35 +105,35 @@ def match_corpus(mention_dois: DataFrame, corpus: DataFrame) -> DataFrame:
     return left.join(keys, on=["DOI", "target_upper"], how="left")
 
 
-def repository_coverage(mention_dois: DataFrame, matches: DataFrame) -> DataFrame:
+def repository_coverage(mention_dois: DataFrame, corpus: DataFrame) -> DataFrame:
     """Share of each mention repository's rows that the corpus holds.
 
     ``row_count_europepmc`` counts rows after the crosswalk fan-out;
-    ``count_matched_in_corpus`` counts matched rows, so two assertions for one
-    mention count twice and the fraction may exceed 1.  ``names_in_corpus``
-    is the sorted set of matched corpus repository names.
+    ``count_matched_in_corpus`` counts matching assertions, so two assertions
+    for one mention count twice and the fraction may exceed 1.
+    ``names_in_corpus`` is the sorted set of matched corpus repository names.
+    The corpus is first reduced to one row per key, so the mentions are read
+    and joined once.
     """
-    totals = mention_dois.groupBy("repository_europepmc").agg(
-        F.count(F.lit(1)).alias("row_count_europepmc"))
-    matched = (matches.filter(F.col("corpus_id").isNotNull())
-               .groupBy("repository_europepmc")
-               .agg(F.count(F.lit(1)).alias("count_matched_in_corpus"),
-                    F.array_sort(F.collect_set("corpus_repository")).alias("names_in_corpus")))
-    joined = totals.join(matched, on="repository_europepmc", how="left")
-    count = F.coalesce(F.col("count_matched_in_corpus"), F.lit(0)).cast("bigint")
-    return joined.select(
-        "repository_europepmc",
-        "row_count_europepmc",
-        count.alias("count_matched_in_corpus"),
-        (count / F.col("row_count_europepmc")).alias("pct_matched_in_corpus"),
-        F.coalesce(F.col("names_in_corpus"), F.array().cast("array<string>")).alias("names_in_corpus"),
-    )
+    held = corpus_match_keys(corpus).groupBy("DOI", "target_upper").agg(
+        F.count(F.lit(1)).alias("__n"), F.collect_set("corpus_repository").alias("__names"))
+    joined = (mention_dois.select("repository_europepmc", "DOI", F.upper("accession_number").alias("target_upper"))
+              .join(held, on=["DOI", "target_upper"], how="left"))
+    # Per set of names first, so that few rows carry arrays.
+    sets = joined.groupBy("repository_europepmc", "__names").agg(F.count(F.lit(1)).alias("rows"), F.sum("__n").alias("n"))
+    count = F.coalesce(F.sum("n"), F.lit(0)).cast("bigint")
+    return sets.groupBy("repository_europepmc").agg(
+        F.sum("rows").alias("row_count_europepmc"), count.alias("count_matched_in_corpus"),
+        (count / F.sum("rows")).alias("pct_matched_in_corpus"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_set("__names")))).alias("names_in_corpus"))
 
 
 def mentions_outside_corpus(mention_dois: DataFrame, corpus: DataFrame) -> DataFrame:
     """Mentions whose citing DOI is not a corpus publication DOI; null DOIs stay."""
-    return mention_dois.join(corpus_publication_dois(corpus), on="DOI", how="left_anti") \
-        .select(*mention_dois.columns)
+    # Null DOIs match nothing: they get keys of their own, so that they do not meet in one partition.
+    key = F.coalesce("DOI", F.concat(F.lit("\n"), F.xxhash64(*mention_dois.columns)))
+    known = corpus_publication_dois(corpus).select(F.col("DOI").alias("__key"))
+    return mention_dois.withColumn("__key", key).join(known, on="__key", how="left_anti").select(*mention_dois.columns)
 
 
 def corpus_unmatched(corpus: DataFrame, matches: DataFrame) -> DataFrame:

@@ -94,7 +94,7 @@ def mention_corpus_matches(spark: SparkSession, folder: str) -> DataFrame:
 def mention_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Per mention repository: rows, rows the corpus holds, share, corpus names."""
     mpd = publication_dois(spark, folder)
-    return M.repository_coverage(mpd, M.match_corpus(mpd, corpus(spark, folder)))
+    return M.repository_coverage(mpd, corpus(spark, folder))
 
 
 def mentions_outside_corpus(spark: SparkSession, folder: str) -> DataFrame:
@@ -177,3 +177,13 @@ def audit_sample(spark: SparkSession, folder: str, n: int = 50, seed: int = 113)
     corp = materialize(corpus(spark, folder), "audit-corpus")
     found = materialize(M.match_corpus(publication_dois(spark, folder), corp), "audit-matches")
     return draw(found, corp, M.corpus_unmatched(corp, found), n, seed)
+
+
+def corpus_source_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Assertions per source, split by DOI and accession datasets."""
+    return C.source_counts(corpus(spark, folder))
+
+
+def repository_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct cited datasets and citing publications per corpus repository."""
+    return C.repository_distinct_counts(corpus(spark, folder))

@@ -200,3 +200,15 @@ SELECT PMCID, accession_number,
        count(DISTINCT repository_europepmc) AS n_repositories
 FROM raw_mentions WHERE PMCID IS NOT NULL
 GROUP BY PMCID, accession_number HAVING count(DISTINCT repository_europepmc) > 1"""
+
+SOURCE_COUNTS_SQL = f"""WITH {CORPUS_CTES.strip()}
+SELECT source, count(*) AS n, count(*) FILTER (WHERE dataset_is_doi) AS num_doi,
+       count(*) FILTER (WHERE dataset IS NOT NULL AND NOT dataset_is_doi) AS num_accession
+FROM corpus GROUP BY source"""
+
+REPOSITORY_DISTINCT_COUNTS_SQL = f"""WITH {CORPUS_CTES.strip()}
+SELECT repository, count(*) AS n, count(DISTINCT dataset) AS num_datasets,
+       count(DISTINCT dataset) FILTER (WHERE dataset_is_doi) AS num_dataset_dois,
+       count(DISTINCT publication) AS num_publications,
+       count(DISTINCT publication) FILTER (WHERE publication_is_doi) AS num_publication_dois
+FROM corpus GROUP BY repository"""

@@ -122,7 +122,7 @@ def mention_coverage(spark, a):
     crosswalk = M.clean_crosswalk(files.read_csv_table(spark, a.crosswalk, "PMID string, PMCID string, DOI string",
                                                        na_values=M.MISSING_VALUE_TOKENS))
     mpd = M.attach_publication_doi(spark.read.parquet(a.mentions), crosswalk)
-    report = M.repository_coverage(mpd, M.match_corpus(mpd, spark.read.parquet(a.corpus)))
+    report = M.repository_coverage(mpd, spark.read.parquet(a.corpus))
     sinks.write_csv_report(report, a.output)
 
 

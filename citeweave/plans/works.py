@@ -26,6 +26,11 @@ def deduplicated(spark: SparkSession, folder: str) -> DataFrame:
     return W.dedup_works(W.enriched_works(raw_works(spark, folder)))
 
 
+def deduplicated_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated works with their plain columns only, so the scan leaves out authorships, grants and topics."""
+    return W.dedup_works(W.flatten_works(raw_works(spark, folder)))
+
+
 def cohort(spark: SparkSession, folder: str,
            institutions: Mapping[str, str] | None = None) -> dict[str, str]:
     """Labels mapped to institution URLs; derived from the works when not given."""
@@ -104,13 +109,14 @@ def works_per_year(spark: SparkSession, folder: str,
 
 def work_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Work types among deduplicated works, largest first."""
-    return value_counts(deduplicated(spark, folder), "type")
+    return value_counts(deduplicated_records(spark, folder), "type")
 
 
 def topic_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
-    """Primary-topic (domain, field) frequencies among deduplicated works."""
-    works = deduplicated(spark, folder).filter(
+    """Primary-topic (domain, field) frequencies of the records of deduplicated works; a repeated record counts again."""
+    topics = W.work_primary_topic(raw_works(spark, folder)).filter(
         F.col("topic_domain").isNotNull() & F.col("topic_field").isNotNull())
+    works = deduplicated_records(spark, folder).select("openalex_id", "file_name").join(topics, ["openalex_id", "file_name"])
     return works.groupBy("topic_domain", "topic_field").agg(F.count(F.lit(1)).alias("n"))
 
 

@@ -72,8 +72,8 @@ WORK_TYPE_COUNTS_SQL = f"""WITH {WORK_CTES.strip()}
 SELECT type, count(*) AS n FROM dedup WHERE type IS NOT NULL GROUP BY type ORDER BY n DESC, type"""
 
 TOPIC_DOMAIN_COUNTS_SQL = f"""WITH {WORK_CTES.strip()}
-SELECT topic_domain, topic_field, count(*) AS n FROM dedup
-WHERE topic_domain IS NOT NULL AND topic_field IS NOT NULL GROUP BY 1, 2"""
+SELECT f.topic_domain, f.topic_field, count(*) AS n FROM dedup d JOIN flat f USING (openalex_id, file_name)
+WHERE f.topic_domain IS NOT NULL AND f.topic_field IS NOT NULL GROUP BY 1, 2"""
 
 WORKS_PER_YEAR_SQL = f"""WITH {WORK_CTES.strip()}
 SELECT c.label, year(d.publication_date) AS year, count(*) AS n

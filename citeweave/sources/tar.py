@@ -132,12 +132,12 @@ def read_tar_jsonl(spark: SparkSession, path: str, schema: str | StructType, glo
 
     Each record carries ``archive`` (archive file name), ``member`` and
     ``line`` (1-based line within the member), which give a total order for
-    "first row" rules downstream.
+    "first row" rules downstream.  A line that is not valid JSON fails the read.
     """
     archives = list_archives(spark, path, glob, recursive, exclude_prefixes)
     n_archives = max(1, spark.sparkContext.defaultParallelism)
     members = archives.repartition(n_archives).mapInPandas(index_members, MEMBER_SCHEMA)
     spread = members.repartition(max(1, spark.sparkContext.defaultParallelism), "archive_path", "member")
     lines = spread.mapInPandas(stream_member_lines, LINE_SCHEMA)
-    parsed = lines.select("archive", "member", "line", F.from_json("value", schema).alias("r"))
+    parsed = lines.select("archive", "member", "line", F.from_json("value", schema, {"mode": "FAILFAST"}).alias("r"))
     return parsed.select("r.*", "archive", "member", "line")

@@ -13,11 +13,13 @@ equals the batch result because "first" is a minimum.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StringType, StructField, StructType
 
 from citeweave.operators.mentions import MENTION_COLUMNS, dedup_mentions, mention_rows
 from citeweave.session import scratch_path
+from citeweave.sources.files import MENTION_FILE_SCHEMA, MENTION_FILE_SCHEMA_COLUMNS
 
 # Raw mention rows as landed: the repository the row was filed under and the
 # four mention columns, all text.
@@ -35,13 +37,16 @@ ROCKSDB_PROVIDER = "org.apache.spark.sql.execution.streaming.state.RocksDBStateS
 def mention_source(spark: SparkSession, folder: str, file_glob: str | None = None,
                    fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming read of mention files landing in ``folder``."""
-    reader = spark.readStream.schema(RAW_MENTION_SCHEMA).format(fmt)
+    # A CSV file holds one repository's mentions and is named after it.
+    reader = spark.readStream.schema(MENTION_FILE_SCHEMA if fmt == "csv" else RAW_MENTION_SCHEMA).format(fmt)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if fmt == "csv":
-        reader = reader.option("header", True)
+        reader = reader.option("header", True).option("enforceSchema", True)
+        repository = F.regexp_replace(F.col("_metadata.file_name"), r"\.csv(\.gz)?$", "")
+        return reader.load(folder).select(repository.alias("repository"), *MENTION_FILE_SCHEMA_COLUMNS)
     return reader.load(folder)
 
 
@@ -76,7 +81,8 @@ def mention_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """
     output = scratch_path(spark, "mention-stream-out")
     checkpoint = scratch_path(spark, "mention-stream-ckpt")
-    source = mention_source(spark, folder, file_glob="text_mentions.parquet", max_files_per_trigger=1)
+    # A pattern, so that the table may be one file or a folder of part files.
+    source = mention_source(spark, f"{folder.rstrip('/')}/text_mentions[.]parquet", max_files_per_trigger=1)
     query = start_mention_ingest(spark, source, output, checkpoint)
     query.awaitTermination()
     return read_mention_table(spark, output)

@@ -54,7 +54,7 @@ def test_subject_counts_match_recount(dedup):
     table, _, pdf = dedup
     got = {r["subject"]: r["n"] for r in CT.subject_counts(table).collect()}
     want = Counter(s for subjects in pdf["cited_subjects"] if subjects is not None
-                   for s in subjects if s is not None)
+                   for s in set(subjects) if s is not None)
     assert got == dict(want)
 
 

@@ -19,10 +19,10 @@ def case(spark):
 
 
 def test_repository_coverage_counts_fan_out(case):
-    mpd, _corpus, matches = case
+    mpd, corpus, _matches = case
     got = {r.repository_europepmc: (r.row_count_europepmc, r.count_matched_in_corpus,
                                     r.pct_matched_in_corpus, r.names_in_corpus)
-           for r in M.repository_coverage(mpd, matches).collect()}
+           for r in M.repository_coverage(mpd, corpus).collect()}
     assert got == {"geo": (2, 1, 0.5, ["GEO"]), "pdb": (1, 2, 2.0, ["PDB", "PDBe"]),
                    "uniprot": (1, 0, 0.0, [])}
 
