@@ -186,7 +186,7 @@ def corpus_scores(documents: DataFrame) -> DataFrame:
             yield _packed(parts, 1, codes[~ready], rows[~ready].astype(np.uint16 if len(docs) <= 65536 else np.uint32), docs)
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Sums per document; a partition's counts come before the pairs that ask for them."""
+        """Sums per document, packed as they were asked; a partition's counts come before the pairs that ask for them."""
         part, known, counts = None, np.zeros(0, np.uint64), np.zeros(0)
         for batch in batches:
             for k in range(batch.num_rows):
@@ -197,20 +197,38 @@ def corpus_scores(documents: DataFrame) -> DataFrame:
                 if kind == 0:
                     known, counts = pairs, amounts.view(np.uint64).astype(np.float64)
                     continue
-                docs = np.frombuffer(batch.column(4)[k].as_py(), np.int64)
+                ids_of_docs = batch.column(4)[k].as_py()
+                docs = np.frombuffer(ids_of_docs, np.int64)
                 if now < 0:
-                    size, sums = amounts.view(np.float64).reshape(2, -1)
+                    found = amounts.view(np.float64).reshape(2, -1)
                 else:
                     rows = amounts.view(np.uint16 if len(docs) <= 65536 else np.uint32)
                     seen = _looked_up(pairs, known, counts)
                     before, ids = (pairs >> _ID_BITS).astype(np.int64), (pairs & np.uint64((1 << 21) - 1)).astype(np.int64)
                     scores = np.where(seen > 0, np.log(np.maximum(seen, 1) / vocabulary.value[1][before]), backed_off(ids))
-                    sums, size = np.bincount(rows, scores, len(docs)), np.zeros(len(docs))
-                    hit = np.flatnonzero(sums)
-                    docs, sums, size = docs[hit], sums[hit], size[hit]
-                yield pa.RecordBatch.from_arrays([pa.array(docs), pa.array(size.astype(np.int64)), pa.array(sums)],
-                                                 names=["doc_id", "n_words", "log_score"])
+                    found = np.stack([np.zeros(len(docs)), np.bincount(rows, scores, len(docs))])
+                yield pa.RecordBatch.from_arrays([pa.array([ids_of_docs], pa.binary()), pa.array([found.tobytes()], pa.binary())],
+                                                 names=["docs", "sums"])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Add up the answers for each batch of documents, which lie next to each other."""
+        def rows() -> pa.RecordBatch:
+            size, scores = total_of.reshape(2, -1)
+            return pa.RecordBatch.from_arrays([pa.array(np.frombuffer(now, np.int64)), pa.array(size.astype(np.int64)),
+                                               pa.array(scores)], names=["doc_id", "n_words", "log_score"])
+        now, total_of = None, np.zeros(0)
+        for batch in batches:
+            for k in range(batch.num_rows):
+                docs, sums = batch.column(0)[k].as_py(), np.frombuffer(batch.column(1)[k].as_py())
+                if docs != now:
+                    if now is not None:
+                        yield rows()
+                    now, total_of = docs, np.zeros(len(sums))
+                total_of = total_of + sums
+        if now is not None:
+            yield rows()
 
     asking = texts.where("doc_id is not null").mapInArrow(asked, _COUNTS)
-    return (by_part(table.union(asking)).mapInArrow(answered, "doc_id long, n_words long, log_score double")
-            .groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score")))
+    answers = by_part(table.union(asking)).mapInArrow(answered, "docs binary, sums binary")
+    return (answers.repartition("docs").sortWithinPartitions("docs")
+            .mapInArrow(summed, "doc_id long, n_words long, log_score double").groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score")))
