@@ -31,6 +31,7 @@ HEAD_PAIRS = 1 << 16
 LEAST = 2
 BACKOFF = 0.4
 DOCUMENTS_A_PART = 4_000
+PIECE_BYTES = 12 << 20
 _ID_BITS = np.uint64(21)
 _COUNTS = "part int, kind int, pairs binary, amounts binary, docs binary"
 
@@ -45,8 +46,15 @@ def _batch_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate(hashes), np.concatenate(rows)
 
 
-def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same (doc_id, text) rows in batches of about ``PIECE_BYTES`` of text, which bounds a task's memory."""
     for batch in batches:
+        for first, _, offsets in text_slices(batch.column(1), PIECE_BYTES):
+            yield batch.slice(first, len(offsets) - 1)
+
+
+def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _pieces(batches):
         found, counts = np.unique(_batch_words(batch.column(1))[0], return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
@@ -152,7 +160,7 @@ def corpus_scores(documents: DataFrame) -> DataFrame:
     vocabulary = context.broadcast((hashes[order], singles))
 
     def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _pieces(batches):
             _, _, follows, codes = _pairs(batch.column(1), vocabulary.value[0])
             found, counts = np.unique(codes[follows], return_counts=True)
             yield _packed(parts, 0, found, counts.astype(np.uint64), None)
@@ -171,7 +179,7 @@ def corpus_scores(documents: DataFrame) -> DataFrame:
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs to look up, and (part -1) what is known at once: word counts, first words and frequent pairs."""
         singles = vocabulary.value[1]
-        for batch in batches:
+        for batch in _pieces(batches):
             ids, rows, follows, codes = _pairs(batch.column(1), vocabulary.value[0])
             docs = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             seen = np.where(follows, _looked_up(codes, *head.value), 0)
