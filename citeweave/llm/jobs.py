@@ -67,9 +67,11 @@ def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
     def joined(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     return found.select(
-        "doc_id", *[F.size(F.filter("spans", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
-                    for kind in personal_data.KINDS],
+        "doc_id", *map(number, personal_data.KINDS),
         F.sha2(joined(F.filter("spans", lambda s: s["exact"])).cast("binary"), 256).alias("base_sha256"),
         joined(F.col("spans")).alias("spans"))
 
