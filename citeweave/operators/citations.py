@@ -232,3 +232,34 @@ def top_field_shares(citations: DataFrame, k: int = 21) -> DataFrame:
     label = F.format_string("%s (%.1f%%)", F.col("field"), F.col("share") * 100)
     return shares.withColumn("label", label).orderBy((F.col("field") == "other").asc(),
                                                      F.col("n").desc(), F.col("field").asc())
+
+
+def cited_doi_worklist(mention_dois: DataFrame, works: DataFrame) -> DataFrame:
+    """Distinct dataset DOIs that the works cite, as mined: the list to look up in the DOI registries."""
+    cited = mention_dois.filter((F.col("repository_europepmc") == "doi") & F.col("accession_number").isNotNull())
+    return (cited.join(works.select(F.col("doi").alias("DOI")), on="DOI", how="left_semi")
+            .select(F.col("accession_number").alias("doi")).distinct())
+
+
+def citations_outside_years(matches: DataFrame, works: DataFrame, first: int, last: int) -> DataFrame:
+    """Per institution, citations by works published before ``first`` or after ``last``; undated works are left out.
+
+    Citations are counted per work before the join, so a much-citing work is one row in it.
+    """
+    outside = works.filter(~F.year("publication_date").between(first, last)).select(F.col("doi").alias("DOI"), "lineage")
+    cites = matches.groupBy("DOI").agg(F.count(F.lit(1)).alias("n"))
+    return (cites.join(outside, on="DOI").select(F.explode("lineage").alias("institution"), "n")
+            .groupBy("institution").agg(F.sum("n").alias("n")))
+
+
+def institution_citation_rates(mention_dois: DataFrame, works: DataFrame) -> DataFrame:
+    """Per institution: works, distinct citations of DOIs and of accession numbers, and citations per work."""
+    pairs = (mention_dois.filter(F.col("DOI").isNotNull()).groupBy("DOI", F.upper("accession_number").alias("target"))
+             .agg(F.max(clean_doi("accession_number").isNotNull()).alias("is_doi")))
+    cites = pairs.groupBy("DOI").agg(F.count_if("is_doi").alias("dois"), F.count_if(~F.col("is_doi")).alias("accessions"))
+    output = works.filter(F.col("doi").isNotNull()).select(F.col("doi").alias("DOI"), "lineage").join(cites, on="DOI", how="left")
+    rates = (output.select(F.explode("lineage").alias("institution"), "dois", "accessions").groupBy("institution")
+             .agg(F.count(F.lit(1)).alias("num_works"), F.coalesce(F.sum("dois"), F.lit(0)).alias("num_doi_citations"),
+                  F.coalesce(F.sum("accessions"), F.lit(0)).alias("num_accession_citations")))
+    return rates.withColumn("citations_per_work",
+                            (F.col("num_doi_citations") + F.col("num_accession_citations")) / F.col("num_works"))

@@ -159,6 +159,20 @@ def rollup_in_corpus(pairs: DataFrame, relation_doi: DataFrame) -> DataFrame:
     return joined.withColumn("in_corpus", F.coalesce(F.col("__hit"), F.lit(False))).drop("__hit")
 
 
+def relation_type_counts(relation: DataFrame,
+                         relation_types: Sequence[str] = ANALYSED_RELATION_TYPES) -> DataFrame:
+    """Edges, entity pairs and pairs in the corpus per relation type and endpoint types.
+
+    ``relation`` is the per-pair crosstab; a pair with edges of two types counts for both.
+    """
+    counts = F.array(*[F.struct(F.lit(t).alias("name"), F.col(t).alias("edges")) for t in relation_types])
+    rows = relation.select("source_type", "target_type", "in_corpus",
+                           F.explode(F.filter(counts, lambda c: c["edges"] > 0)).alias("c"))
+    return rows.groupBy(F.col("c.name").alias("relType_name"), "source_type", "target_type").agg(
+        F.sum("c.edges").alias("num_edges"), F.count(F.lit(1)).alias("num_pairs"),
+        F.count_if("in_corpus").alias("num_pairs_in_corpus"))
+
+
 def reconcile_edges(extracted: DataFrame, types: DataFrame, dois: DataFrame,
                     doi_pairs: DataFrame) -> dict[str, DataFrame]:
     """Reconcile extracted edges with entity types and DOIs and corpus DOI pairs.
@@ -171,10 +185,9 @@ def reconcile_edges(extracted: DataFrame, types: DataFrame, dois: DataFrame,
     provenance = relation_provenance(edges)
     ends = endpoint_ids(edges)
     types_used = restrict_to_ids(types, ends)
-    dois_used = restrict_to_ids(dois, ends)
-    typed = attach_endpoint_types(relation_crosstab(edges), types_used)
+    typed = attach_endpoint_types(relation_crosstab(edges), types)
     pairs = typed.select("source", "target", "source_type", "target_type")
-    relation_doi = flag_in_corpus(expand_to_dois(pairs, dois_used), doi_pairs).select(
+    relation_doi = flag_in_corpus(expand_to_dois(pairs, dois), doi_pairs).select(
         "source", "target", "source_type", "target_type", "doi_source", "doi_target", "in_corpus")
     relation = rollup_in_corpus(typed, relation_doi).select(
         "source", "target", *ANALYSED_RELATION_TYPES, "source_type", "target_type", "in_corpus")

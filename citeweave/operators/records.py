@@ -83,6 +83,22 @@ def record_contacts(records: DataFrame) -> DataFrame:
                              *[_last_value(F.col("pairs"), f).alias(f) for f in CONTACT_FIELDS])
 
 
+def qualified_contacts(records: DataFrame) -> DataFrame:
+    """Contact fields under their full keys, one row per record and key; the last pair of a key counts.
+
+    The full key tells series, sample and other kinds of records apart.  A
+    record without contact fields gives one row with null key and value.
+    """
+    hits = F.filter("pairs", lambda p: p["key"].rlike("|".join(CONTACT_FIELDS)))
+    keys = F.array_distinct(F.transform("__hits", lambda p: p["key"]))
+    last = F.transform(keys, lambda k: F.struct(k.alias("key"), F.try_element_at(
+        F.filter("__hits", lambda p: p["key"] == k), F.lit(-1))["value"].alias("value")))
+    return (record_pairs(records).withColumn("__hits", hits)
+            .select(F.col("acc_no").alias("acc"), F.substring("acc_no", 1, 3).alias("acc_prefix"),
+                    "file_name", "line_no", F.explode_outer(last).alias("c"))
+            .select("acc", "acc_prefix", "file_name", "line_no", "c.key", "c.value"))
+
+
 def record_field_counts(fields: DataFrame) -> DataFrame:
     """Occurrences of each key in each record."""
     return (fields.filter(F.col("key").isNotNull())

@@ -231,3 +231,10 @@ def entities_by_dois(raw: DataFrame, dois: DataFrame) -> tuple[DataFrame, DataFr
     found_rows = keyed.join(wanted, on="doi_clean", how="left_semi")
     found = found_rows.select("doi_clean").distinct()
     return found_rows, found
+
+
+def entities_by_ids(raw: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """All records of the works in ``ids`` (column ``openalex_id``, as URL or short id), and the ids found."""
+    wanted = ids.select(last_segment("openalex_id").alias("__id")).filter(F.col("__id").isNotNull()).distinct()
+    found_rows = raw.withColumn("__id", last_segment("id")).join(wanted, on="__id", how="left_semi")
+    return found_rows.drop("__id"), found_rows.select(F.col("__id").alias("openalex_id")).distinct()

@@ -9,6 +9,7 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from citeweave.operators import citations as CT
 from citeweave.operators.mentions import value_counts
@@ -42,8 +43,11 @@ def fill_cited_metadata(spark: SparkSession, folder: str,
 
 def fill_subjects_by_repository(spark: SparkSession, folder: str,
                                 institutions: Mapping[str, str] | None = None) -> DataFrame:
-    """Consolidated citations after the repository-subject fallback."""
-    return consolidate_citations(spark, folder, institutions)
+    """Subjects of each cohort citation before and after the fallback to its repository's curated subjects."""
+    cited = _consolidate(spark, folder, institutions, False)[0].withColumn("subjects_before", F.col("cited_subjects"))
+    sheet = repository_subjects(read_table(spark, folder, "repository_sheet"))
+    return CT.fill_subjects_by_repository(cited, sheet).select(
+        "target", "citing_doi", "cited_repository", "subjects_before", "cited_subjects")
 
 
 def deduplicated_citations(spark: SparkSession, folder: str,
@@ -141,3 +145,20 @@ def top_field_shares(spark: SparkSession, folder: str,
                      repository: str = coverage.DEFAULT_REPOSITORY, k: int = 21) -> DataFrame:
     """Top citing fields of one repository's citations, with shares and labels."""
     return CT.top_field_shares(corpus_citing_works(spark, folder, repository), k)
+
+
+# -- all institutions ----------------------------------------------------------
+
+def cited_doi_worklist(spark: SparkSession, folder: str) -> DataFrame:
+    """Dataset DOIs cited by the harvested works, to be looked up in the DOI registries."""
+    return CT.cited_doi_worklist(coverage.publication_dois(spark, folder), works.deduplicated_records(spark, folder))
+
+
+def citations_outside_cohort_years(spark: SparkSession, folder: str, years: tuple[int, int] = (2013, 2024)) -> DataFrame:
+    """Per institution, the citations by works published outside a range of years."""
+    return CT.citations_outside_years(coverage.matches(spark, folder), works.deduplicated(spark, folder), *years)
+
+
+def institution_citation_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Data citations per institution in relation to its number of works."""
+    return CT.institution_citation_rates(coverage.publication_dois(spark, folder), works.deduplicated(spark, folder))

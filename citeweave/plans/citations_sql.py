@@ -3,7 +3,7 @@ contacts and citing-field shares."""
 
 from __future__ import annotations
 
-from citeweave.plans.coverage_sql import CORPUS_CTES, GEO_FILTER
+from citeweave.plans.coverage_sql import CORPUS_CTES, GEO_FILTER, MATCH_CTES, MENTION_CTES, clean_doi_sql
 from citeweave.plans.records_sql import RECORD_CTES
 from citeweave.plans.works_sql import WORK_CTES
 
@@ -40,3 +40,24 @@ domains AS (
   WHERE {GEO_FILTER.replace('repository', 'c.repository')})
 SELECT citing_topic_domain, count(*) AS n FROM domains
 WHERE citing_topic_domain IS NOT NULL GROUP BY 1"""
+
+CITED_DOI_WORKLIST_SQL = f"""WITH {MENTION_CTES.strip()},{WORK_CTES}
+SELECT DISTINCT accession_number AS doi FROM mention_dois
+WHERE repository_europepmc = 'doi' AND accession_number IS NOT NULL AND DOI IN (SELECT doi FROM dedup)"""
+
+CITATIONS_OUTSIDE_YEARS_SQL = f"""WITH {MATCH_CTES.strip()},{WORK_CTES}
+SELECT institution, count(*) AS n FROM (
+  SELECT unnest(d.lineage) AS institution FROM matches m JOIN dedup d ON m.DOI = d.doi
+  WHERE year(d.publication_date) NOT BETWEEN 2013 AND 2024)
+GROUP BY institution"""
+
+INSTITUTION_CITATION_RATES_SQL = f"""WITH {MENTION_CTES.strip()},{WORK_CTES},
+output AS (SELECT doi, unnest(lineage) AS institution FROM dedup WHERE doi IS NOT NULL),
+cites AS (
+  SELECT DOI AS doi, upper(accession_number) AS target, bool_or({clean_doi_sql('accession_number')} IS NOT NULL) AS is_doi
+  FROM mention_dois WHERE DOI IS NOT NULL GROUP BY ALL),
+counts AS (
+  SELECT institution, count(DISTINCT o.doi) AS num_works, count(*) FILTER (WHERE is_doi) AS num_doi_citations,
+         count(*) FILTER (WHERE NOT is_doi) AS num_accession_citations
+  FROM output o LEFT JOIN cites c ON o.doi = c.doi GROUP BY institution)
+SELECT *, (num_doi_citations + num_accession_citations) / num_works AS citations_per_work FROM counts"""

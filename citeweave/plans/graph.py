@@ -66,3 +66,8 @@ def graph_endpoint_ids(spark: SparkSession, folder: str) -> DataFrame:
 def graph_restrict_to_endpoints(spark: SparkSession, folder: str) -> DataFrame:
     """The entity type table cut down to analysed edge ends."""
     return reconciliation(spark, folder)["types_used"]
+
+
+def graph_relation_type_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Analysed edges per relation type and endpoint types, with how many of the pairs the corpus holds."""
+    return G.relation_type_counts(reconciliation(spark, folder)["relation"])

@@ -76,3 +76,10 @@ ENDPOINT_IDS_SQL = f"WITH {GRAPH_CTES.strip()} SELECT * FROM endpoints"
 
 ENDPOINT_TYPES_SQL = f"""WITH {GRAPH_CTES.strip()}
 SELECT * FROM types WHERE openaire_id IN (SELECT openaire_id FROM endpoints)"""
+
+RELATION_TYPE_COUNTS_SQL = f"""WITH {GRAPH_CTES.strip()},
+per_pair AS (SELECT source, target, relType_name, count(*) AS edges FROM edges GROUP BY ALL),
+held AS (SELECT DISTINCT source, target FROM relation_doi WHERE in_corpus)
+SELECT p.relType_name, t.source_type, t.target_type, sum(p.edges)::BIGINT AS num_edges, count(*) AS num_pairs,
+       count(h.source) AS num_pairs_in_corpus
+FROM per_pair p JOIN typed t USING (source, target) LEFT JOIN held h USING (source, target) GROUP BY 1, 2, 3"""

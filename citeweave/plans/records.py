@@ -115,3 +115,8 @@ def doi_metadata_resolve(spark: SparkSession, folder: str) -> DataFrame:
 def repository_subjects(spark: SparkSession, folder: str) -> DataFrame:
     """Subjects per repository abbreviation; fails on a repeated abbreviation."""
     return MD.repository_subjects(read_table(spark, folder, "repository_sheet"))
+
+
+def qualified_contacts(spark: SparkSession, folder: str) -> DataFrame:
+    """Depositor contact fields of each record under their full keys."""
+    return R.qualified_contacts(records(spark, folder))

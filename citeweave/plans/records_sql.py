@@ -132,3 +132,11 @@ SELECT CASE abbr WHEN 'dbsnp' THEN 'refsnp' WHEN 'ena.embl' THEN 'gen' WHEN 'GO'
 FROM (SELECT {_trim('abbreviation')} AS abbr, fos_mapping FROM repository_sheet
       WHERE title IS NOT NULL AND abbreviation IS NOT NULL AND fos_mapping IS NOT NULL)
 WHERE NOT contains(fos_mapping, 'omit from v2')"""
+
+QUALIFIED_CONTACTS_SQL = f"""WITH {RECORD_CTES.strip()},
+named AS (
+  SELECT file_name, line_no, key, value FROM fields
+  WHERE regexp_matches(key, 'contact_(institute|department|laboratory|city|state|country)')
+  QUALIFY row_number() OVER (PARTITION BY file_name, line_no, key ORDER BY pos DESC) = 1)
+SELECT r.acc_no AS acc, left(r.acc_no, 3) AS acc_prefix, r.file_name, r.line_no, n.key, n.value
+FROM recs r LEFT JOIN named n USING (file_name, line_no)"""

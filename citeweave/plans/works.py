@@ -135,3 +135,11 @@ def work_affiliation_flags(spark: SparkSession, folder: str,
     if len(flags) == 1:
         return flagged.select("openalex_id", F.col(flags[0]).alias("affil_flag"))
     return flagged.select("openalex_id", *flags)
+
+
+def works_by_ids(spark: SparkSession, folder: str, ids: DataFrame | None = None) -> DataFrame:
+    """All harvested records of the listed works; by default, of the works that the corpus names as publications."""
+    if ids is None:
+        published = coverage.corpus(spark, folder).select(F.col("publication").alias("doi"))
+        ids = deduplicated_records(spark, folder).join(published, on="doi", how="left_semi")
+    return W.entities_by_ids(raw_works(spark, folder), ids)[0].select("id", "doi", "file_name")

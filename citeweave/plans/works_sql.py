@@ -95,3 +95,7 @@ WHERE len(list_intersect({_LINEAGE}, (SELECT list(url) FROM cohort))) > 0
 WORKS_BY_CORPUS_DOIS_SQL = f"""WITH {CORPUS_CTES.strip()}
 SELECT id, {clean_doi_sql('doi')} AS doi_clean FROM scholarly_works
 WHERE {clean_doi_sql('doi')} IN (SELECT publication FROM corpus WHERE publication_is_doi)"""
+
+WORKS_BY_IDS_SQL = f"""WITH {CORPUS_CTES.strip()}, {WORK_CTES.strip()}
+SELECT id, doi, file_name FROM scholarly_works WHERE {_last_segment('id')} IN (
+  SELECT openalex_id FROM dedup WHERE doi IN (SELECT publication FROM corpus))"""

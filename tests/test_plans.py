@@ -12,17 +12,18 @@ JOBS = {
                "audit_sample", "identifier_worklist"],
     graph: ["graph_entity_types", "graph_entity_dois", "dataset_entity_ids", "relations_touching_datasets",
             "flatten_relations", "graph_relation_provenance", "graph_relation_crosstab", "graph_relation_doi",
-            "graph_endpoint_ids", "graph_restrict_to_endpoints"],
+            "graph_endpoint_ids", "graph_restrict_to_endpoints", "graph_relation_type_counts"],
     works: ["flatten_works", "work_institution_sets", "work_funder_set", "work_primary_topic", "dedup_works",
             "institution_ror_map", "works_lineage_ror", "works_cohort_extract", "entities_by_dois", "works_per_year",
-            "work_type_counts", "topic_domain_counts", "work_affiliation_flags"],
+            "work_type_counts", "topic_domain_counts", "work_affiliation_flags", "works_by_ids"],
     records: ["record_ingest", "record_rejects", "record_fields", "record_contacts", "record_field_counts", "record_field_stats",
               "pending_accessions", "contact_institute_counts", "distinct_affiliations", "affiliation_queries", "first_candidate",
               "affiliation_reconcile", "datacite_metadata", "crossref_metadata", "doi_metadata_resolve",
-              "repository_subjects", "record_batches_union"],
+              "repository_subjects", "record_batches_union", "qualified_contacts"],
     citations: ["consolidate_citations", "dedup_citations", "institution_citation_summary", "citations_per_year",
                 "subject_counts", "top_repositories", "institution_domain_counts", "corpus_citing_works", "corpus_depositor_contacts",
-                "repository_affiliations", "top_field_shares", "citing_domain_counts", "fill_cited_metadata", "fill_subjects_by_repository"],
+                "repository_affiliations", "top_field_shares", "citing_domain_counts", "fill_cited_metadata", "fill_subjects_by_repository",
+                "cited_doi_worklist", "citations_outside_cohort_years", "institution_citation_rates"],
     profiling: ["completeness_report", "field_type_profile"],
 }
 CASES = [(module, name) for module, names in JOBS.items() for name in names]
