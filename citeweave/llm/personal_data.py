@@ -294,9 +294,15 @@ def _rewritten(text: str, spans: list[Span], rng: np.random.Generator) -> tuple[
 
 
 def fit_personal_data(documents: DataFrame) -> dict | None:
-    """The tagger, trained on spans of the patterns in a bounded sample of texts; None if they hold none."""
-    hinted = documents.select("text").where(F.col("text").rlike("@|[0-9]{3}"))
-    sample = (hinted.select(F.xxhash64("text").alias("draw"), "text").orderBy("draw").limit(FIT_DOCUMENTS)
+    """The tagger, trained on spans of the patterns in a bounded sample of texts; None if they hold none.
+
+    The number of texts sets how many enter the draw, about twice
+    ``FIT_DOCUMENTS``, so the task that takes the sample reads no more of a
+    larger table.  Copies of a text are drawn one by one.
+    """
+    hinted = documents.where(F.col("text").rlike("@|[0-9]{3}")).select(F.xxhash64("doc_id", "text").alias("draw"), "text")
+    one_in = max(hinted.count() // (2 * FIT_DOCUMENTS), 1)
+    sample = (hinted.where(F.pmod("draw", F.lit(one_in)) == 0).orderBy("draw").limit(FIT_DOCUMENTS)
               .mapInArrow(_training_windows, "windows binary, tags binary").toArrow().to_pandas())
     if not len(sample):
         return None
