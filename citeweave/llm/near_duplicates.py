@@ -12,7 +12,9 @@
    join two groups, so a large family costs no pair per pair of copies.
 
 A family whose sets exceed ``BLOCK_SHINGLES`` is dealt into blocks, each text
-to ``BLOCK_ROUNDS`` of them and the most connected texts to all.
+to ``BLOCK_ROUNDS`` of them and the most connected texts to all.  That joins most
+of the family into one group.  Each text still outside it then meets the whole
+family, block by block, so that splitting a family loses no link.
 """
 
 from __future__ import annotations
@@ -178,6 +180,28 @@ def _confirmed_links(size: int, similarity: int) -> Callable[[Iterator[pa.Record
     return run
 
 
+def _remaining_blocks(families: DataFrame, groups: DataFrame) -> DataFrame:
+    """(component, block, node) in which each text outside its family's largest group meets every text of the family.
+
+    The blocks form a grid: the texts outside lie along its rows, the whole
+    family along its columns, and a block holds one part of each.
+    """
+    half = BLOCK_SHINGLES / 2
+    grouped = (families.join(groups.withColumnRenamed("component", "part"), "node", "left")
+               .withColumn("part", F.coalesce("part", "node")))
+    parts = grouped.groupBy("component", "part").agg(F.sum("size").alias("size"))
+    grid = parts.groupBy("component").agg(
+        F.max_by("part", F.struct("size", "part")).alias("main"), F.ceil(F.sum("size") / half).alias("columns"),
+        F.ceil((F.sum("size") - F.max("size")) / half).alias("rows")).where("rows > 0")
+    placed = (grouped.join(grid, "component").withColumn("row", F.pmod(F.xxhash64("node", F.lit("row")), "rows"))
+              .withColumn("column", F.pmod(F.xxhash64("node", F.lit("column")), "columns")))
+    first = F.lit(0).cast("long")
+    along_row = F.transform(F.sequence(first, F.col("columns") - 1), lambda c: F.col("row") * F.col("columns") + c)
+    along_column = F.transform(F.sequence(first, F.col("rows") - 1), lambda r: r * F.col("columns") + F.col("column"))
+    return (placed.where("part != main").select("component", F.explode(along_row).alias("block"), "node")
+            .union(placed.select("component", F.explode(along_column), "node")))
+
+
 def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WORDS,
                           similarity: int = SIMILARITY) -> DataFrame:
     """(doc_id, n_shingles, component_id, kept) for each row of ``documents``.
@@ -205,7 +229,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     # Families with more shingles than a task should hold are dealt into blocks.
     sized = families.join(distinct.groupBy("node").agg(F.sum("size").alias("size")), "node")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
-    placed = sized.join(blocks, "component")
+    placed = materialize(sized.join(blocks, "component"), "placed")
     many = placed.where("blocks > 1")
     degree = close.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
     by_degree = Window.partitionBy("component").orderBy(F.desc("degree"), "node")
@@ -213,12 +237,18 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     dealt = (placed.where("blocks = 1").select("component", F.lit(0).cast("long").alias("block"), "node")
              .union(many.select("component", F.explode(F.array(*[
                  F.pmod(F.xxhash64("node", F.lit(k)), "blocks") for k in range(BLOCK_ROUNDS)])).alias("block"), "node"))
-             .union(centres.select("component", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)), "node"))
-             .distinct())
-    members = dealt.join(texts.withColumnRenamed("doc_id", "node"), "node").select("component", "block", "node", "text")
-    links = (members.repartition("component", "block").sortWithinPartitions("component", "block", "node")
-             .mapInArrow(_confirmed_links(shingle_words, similarity), "a long, b long"))
+             .union(centres.select("component", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)), "node")))
+
+    def links_within(blocks: DataFrame) -> DataFrame:
+        members = (blocks.distinct().join(texts.withColumnRenamed("doc_id", "node"), "node")
+                   .select("component", "block", "node", "text"))
+        return (members.repartition("component", "block").sortWithinPartitions("component", "block", "node")
+                .mapInArrow(_confirmed_links(shingle_words, similarity), "a long, b long"))
+
+    links = materialize(links_within(dealt), "confirmed")
     groups = connected_components(links)
+    if not many.isEmpty():
+        groups = connected_components(links.union(links_within(_remaining_blocks(many, groups))))
 
     labelled = distinct.join(groups, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
     return (rows.drop("signature").join(labelled, "print", "left")

@@ -69,7 +69,11 @@ def test_tokens_of_odd_documents(spark, tokenizer):
     assert token_counts.add_token_counts(docs.where("false"), tokenizer).count() == 0
 
 
-def test_near_duplicates_equal_brute_force(spark):
+@pytest.mark.parametrize("block", [near_duplicates.BLOCK_SHINGLES, 250])
+def test_near_duplicates_equal_brute_force(spark, monkeypatch, block):
+    if block == 250:  # split the families, with as little help from chance meetings as possible
+        for name, value in {"BLOCK_SHINGLES": block, "BLOCK_ROUNDS": 1, "CENTRES": 0}.items():
+            monkeypatch.setattr(near_duplicates, name, value)
     rng = random.Random(1)
     texts = list(ODD)
     for family in range(6):
