@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from citeweave.functions.identifiers import clean_doi
 from citeweave.operators.corpus import corpus_match_keys, select_repository
 from citeweave.operators.dedup import keep_first
+from citeweave.operators.mentions import match_corpus
 from citeweave.operators.works import affiliation_flag, flag_affiliations, label_rows
 
 # Work attributes carried onto each citation, with their names there.
@@ -109,7 +110,7 @@ def fill_cited_metadata(citations: DataFrame, doi_metadata: DataFrame) -> DataFr
     return joined.withColumns({
         "cited_title": F.nullif(F.col("__title"), F.lit("")),
         "doi_api_has_affils": F.col("__has_affils"),
-        "cited_repository": F.coalesce(F.nullif(F.col("cited_repository"), F.lit("doi")), F.col("__repository")),
+        "cited_repository": F.when(F.col("cited_repository") == "doi", F.col("__repository")).otherwise(F.col("cited_repository")),
         "cited_subjects": F.coalesce(_non_empty("cited_subjects"), F.col("__subjects")),
         "cited_funders": F.coalesce(_non_empty("cited_funders"), F.col("__funders")),
     }).drop("__title", "__has_affils", "__repository", "__subjects", "__funders")
@@ -138,6 +139,31 @@ def consolidate_citations(mention_dois: DataFrame, works: DataFrame, corpus: Dat
     return cited.select(*consolidated_columns(list(institutions)))
 
 
+EXPORTED_COLUMNS = [
+    "target", "PMCID", "cited_repository", "cited_is_doi", "citing_doi", "cited_subjects", "cited_title",
+    "citing_openalex_id", "corpus_id", "corpus_has_affils", "doi_api_has_affils", "publication_year",
+]
+
+
+def citations_export(mention_dois: DataFrame, works: DataFrame, corpus: DataFrame, doi_metadata: DataFrame,
+                     repository_subjects: DataFrame, institutions: Sequence[str] = ()) -> DataFrame:
+    """The consolidated citations of all works, or of those with one of ``institutions`` in their lineage.
+
+    One row per mention and matching assertion, as other tools read it: without
+    flags per institution.  Only a choice of institutions needs ``works`` with
+    a ``lineage``.
+    """
+    if institutions:
+        works = works.filter(F.arrays_overlap("lineage", F.array(*[F.lit(url) for url in institutions])))
+    citing = works.filter(F.col("doi").isNotNull()).select(
+        F.col("doi").alias("DOI"), F.col("openalex_id").alias("citing_openalex_id"),
+        F.year("publication_date").alias("publication_year"))
+    cited = (match_corpus(mention_dois.join(citing, on="DOI"), corpus)
+             .withColumnsRenamed({"accession_number": "target", "DOI": "citing_doi", "repository_europepmc": "cited_repository"})
+             .withColumn("cited_is_doi", clean_doi("target").isNotNull()))
+    return fill_subjects_by_repository(fill_cited_metadata(cited, doi_metadata), repository_subjects).select(*EXPORTED_COLUMNS)
+
+
 def dedup_citations(citations: DataFrame) -> DataFrame:
     """One citation per (target_upper, citing_doi): the first by corpus_id, target, PMCID."""
     return keep_first(citations, ["target_upper", "citing_doi"], ["corpus_id", "target", "PMCID"])
@@ -214,7 +240,8 @@ def corpus_citing_works(corpus: DataFrame, works: DataFrame, repository: str) ->
     return joined.withColumns({
         "target_upper": F.upper("dataset"),
         "publication_year": F.year("publication_date"),
-    }).drop("publication_date")
+        "corpus_has_affils": F.coalesce(F.size("affiliations") > 0, F.lit(False)),
+    }).withColumnsRenamed({"funders": "cited_funders", "subjects": "cited_subjects"}).drop("publication_date")
 
 
 def attach_contacts(citations: DataFrame, contacts: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ The cohort defaults to the institutions present in the most work lineages
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -136,7 +136,7 @@ def repository_affiliations(spark: SparkSession, folder: str,
     joined = CT.attach_contacts(cited, records.contacts(spark, folder))
     return joined.select(
         "id", "publication", "dataset", "target_upper", "repository", "publishedDate",
-        *CT.CITING_WORK_COLUMNS.values(), "publication_year",
+        "corpus_has_affils", "cited_funders", "cited_subjects", *CT.CITING_WORK_COLUMNS.values(), "publication_year",
         "contact_institute", "contact_department", "contact_laboratory",
         "contact_city", "contact_state", "contact_country")
 
@@ -162,3 +162,12 @@ def citations_outside_cohort_years(spark: SparkSession, folder: str, years: tupl
 def institution_citation_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Data citations per institution in relation to its number of works."""
     return CT.institution_citation_rates(coverage.publication_dois(spark, folder), works.deduplicated(spark, folder))
+
+
+def citations_export(spark: SparkSession, folder: str, institutions: Sequence[str] = ()) -> DataFrame:
+    """The consolidated citation table for other tools; the command-line job writes it as CSV."""
+    found = works.deduplicated(spark, folder) if institutions else works.deduplicated_records(spark, folder)
+    return CT.citations_export(
+        coverage.publication_dois(spark, folder), found, coverage.corpus(spark, folder),
+        resolve_doi_metadata(read_table(spark, folder, "registry_responses")),
+        repository_subjects(read_table(spark, folder, "repository_sheet")), institutions)

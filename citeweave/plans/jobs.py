@@ -22,6 +22,7 @@ from citeweave.operators import profiling as PR
 from citeweave.operators import records as R
 from citeweave.operators import works as W
 from citeweave.operators.dedup import assert_unique
+from citeweave.plans.tables import in_order
 from citeweave.session import build_session
 from citeweave.sources import files, sinks
 from citeweave.sources.tar import read_tar_jsonl
@@ -119,10 +120,7 @@ def mention_stream(spark, a):
      ("--output", req("folder of the CSV report")))
 def mention_coverage(spark, a):
     """Per-repository coverage of mentions by the corpus, as headed CSV."""
-    crosswalk = M.clean_crosswalk(files.read_csv_table(spark, a.crosswalk, "PMID string, PMCID string, DOI string",
-                                                       na_values=M.MISSING_VALUE_TOKENS))
-    mpd = M.attach_publication_doi(spark.read.parquet(a.mentions), crosswalk)
-    report = M.repository_coverage(mpd, spark.read.parquet(a.corpus))
+    report = M.repository_coverage(publication_dois(spark, a.mentions, a.crosswalk), spark.read.parquet(a.corpus))
     sinks.write_csv_report(report, a.output)
 
 
@@ -204,6 +202,59 @@ def top_field_shares(spark, a):
     sinks.write_csv_report(CT.top_field_shares(cited), a.output)
 
 
+def publication_dois(spark, mentions: str, crosswalk: str):
+    """Deduplicated mentions with the citing article's DOI, from a mention table and a crosswalk CSV."""
+    ids = M.clean_crosswalk(files.read_csv_table(spark, crosswalk, "PMID string, PMCID string, DOI string",
+                                                 na_values=M.MISSING_VALUE_TOKENS))
+    return M.attach_publication_doi(spark.read.parquet(mentions), ids)
+
+
+MENTION_INPUTS = [("--mentions", req("deduplicated mention table")), ("--crosswalk", req("crosswalk CSV (PMID, PMCID, DOI)"))]
+
+
+@job("citations-export", *MENTION_INPUTS, ("--works", req("work records (JSON lines)")), ("--corpus", req("corpus table")),
+     ("--responses", req("stored registry answers (Parquet)")), ("--subjects", req("curated repository sheet (Parquet)")),
+     ("--institutions", {"nargs": "*", "default": [], "help": "institution URLs; all works if none are given"}),
+     ("--output", req("CSV folder")))
+def citations_export(spark, a):
+    """The consolidated citation table as headed CSV with lists as JSON."""
+    works = W.dedup_works(W.enriched_works(files.read_jsonl(spark, a.works, files.WORK_SCHEMA)))
+    table = CT.citations_export(publication_dois(spark, a.mentions, a.crosswalk), works, spark.read.parquet(a.corpus),
+                                MD.resolve_doi_metadata(spark.read.parquet(a.responses)),
+                                MD.repository_subjects(spark.read.parquet(a.subjects)), a.institutions)
+    sinks.write_csv_report(table, a.output)
+
+
+@job("cited-dois", *MENTION_INPUTS, ("--works", req("work records (JSON lines)")), ("--output", req("text folder")))
+def cited_dois(spark, a):
+    """Dataset DOIs cited by the works, one per line, to look up in the DOI registries."""
+    works = W.dedup_works(W.flatten_works(files.read_jsonl(spark, a.works, files.WORK_SCHEMA)))
+    sinks.write_id_list(CT.cited_doi_worklist(publication_dois(spark, a.mentions, a.crosswalk), works), "doi", a.output)
+
+
+@job("works-by-ids", ("--snapshot", req("work records (JSON lines)")), ("--ids", req("text file of work ids or URLs")),
+     ("--output", req("output folder (records/ and found/)")))
+def works_by_ids(spark, a):
+    """Work records of a list of work ids, and the ids found."""
+    ids = spark.read.text(a.ids).withColumnRenamed("value", "openalex_id")
+    rows, found = W.entities_by_ids(files.read_jsonl(spark, a.snapshot, files.WORK_SCHEMA), ids)
+    sinks.write_jsonl(rows, f"{a.output}/records")
+    sinks.write_id_list(found, "openalex_id", f"{a.output}/found")
+
+
+@job("depositor-contacts", ("--records", req("ingested record table")), ("--output", req("CSV folder")))
+def depositor_contacts(spark, a):
+    """Depositor contacts of each accession record, as headed CSV."""
+    sinks.write_csv_report(R.record_contacts(spark.read.parquet(a.records)), a.output)
+
+
+@job("institutions-extract", ("--snapshot", req("institutions table (Parquet)")), ("--output", req("JSON-lines folder")))
+def institutions_extract(spark, a):
+    """The institutions snapshot as gzipped JSON lines in table order: for a repeated id, the last record counts."""
+    rows = in_order(spark.read.parquet(a.snapshot)).orderBy("__file", "__row")
+    sinks.write_jsonl(rows.drop("__file", "__row"), a.output)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="citeweave", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="job", required=True)

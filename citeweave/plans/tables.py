@@ -28,6 +28,10 @@ def read_table_in_order(spark: SparkSession, folder: str, name: str) -> DataFram
     that comes first (or last) in the table" is well defined without
     collecting anything or relying on partition order.
     """
-    df = spark.read.parquet(table_path(folder, name))
+    return in_order(spark.read.parquet(table_path(folder, name)))
+
+
+def in_order(df: DataFrame) -> DataFrame:
+    """Add the storage order to a plain Parquet scan."""
     return df.select("*", F.col("_metadata.file_path").alias("__file"),
                      F.col("_metadata.row_index").alias("__row"))

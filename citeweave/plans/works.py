@@ -143,3 +143,8 @@ def works_by_ids(spark: SparkSession, folder: str, ids: DataFrame | None = None)
         published = coverage.corpus(spark, folder).select(F.col("publication").alias("doi"))
         ids = deduplicated_records(spark, folder).join(published, on="doi", how="left_semi")
     return W.entities_by_ids(raw_works(spark, folder), ids)[0].select("id", "doi", "file_name")
+
+
+def institutions_extract(spark: SparkSession, folder: str) -> DataFrame:
+    """The institutions snapshot as stored; the command-line job writes it in table order."""
+    return read_table(spark, folder, "institutions")

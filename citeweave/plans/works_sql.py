@@ -99,3 +99,5 @@ WHERE {clean_doi_sql('doi')} IN (SELECT publication FROM corpus WHERE publicatio
 WORKS_BY_IDS_SQL = f"""WITH {CORPUS_CTES.strip()}, {WORK_CTES.strip()}
 SELECT id, doi, file_name FROM scholarly_works WHERE {_last_segment('id')} IN (
   SELECT openalex_id FROM dedup WHERE doi IN (SELECT publication FROM corpus))"""
+
+INSTITUTIONS_SQL = "SELECT * FROM institutions"

@@ -63,4 +63,4 @@ def test_consolidated_columns(spark, small, job):
     df = getattr(citations, job)(spark, small)
     cols = df.columns
     assert len(cols) == 27 and cols[:3] == ["target", "PMCID", "EXTID"] and cols[-1] == "publication_year"
-    assert df.count() >= 0
+    assert df.count() > 0
