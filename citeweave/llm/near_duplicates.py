@@ -229,7 +229,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
     # Families with more shingles than a task should hold are dealt into blocks.
     sized = families.join(distinct.groupBy("node").agg(F.sum("size").alias("size")), "node")
     blocks = sized.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_SHINGLES).alias("blocks"))
-    placed = materialize(sized.join(blocks, "component"), "placed")
+    placed = sized.join(blocks, "component")
     many = placed.where("blocks > 1")
     degree = close.select(F.explode(F.array("a", "b")).alias("node")).groupBy("node").agg(F.count("*").alias("degree"))
     by_degree = Window.partitionBy("component").orderBy(F.desc("degree"), "node")
@@ -247,7 +247,7 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = SHINGLE_WOR
 
     links = materialize(links_within(dealt), "confirmed")
     groups = connected_components(links)
-    if not many.isEmpty():
+    if not blocks.where("blocks > 1").isEmpty():
         groups = connected_components(links.union(links_within(_remaining_blocks(many, groups))))
 
     labelled = distinct.join(groups, "node", "left").select("print", F.coalesce("component", "node").alias("component_id"))
