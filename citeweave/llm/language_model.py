@@ -7,10 +7,12 @@ holds fewer than ``LEAST`` times backs off to ``BACKOFF`` times the share of its
 second word, so text that only its own document contains earns nothing.
 
 Pairs travel packed: one row holds all pairs of one batch of documents that go
-to one partition.  The vocabulary is the ``VOCABULARY`` most frequent words, with
-one entry for all others, and the ``HEAD_PAIRS`` most frequent pairs are scored
-where the documents are read.  Both tables have a fixed size, so they are
-broadcast, and no pair is frequent enough to crowd a partition.
+to one partition.  The counts of the ``VOCABULARY`` most frequent words are
+broadcast, and the ``HEAD_PAIRS`` most frequent pairs are scored where the
+documents are read, so no pair is frequent enough to crowd a partition.
+
+Every other word keeps its own count too.  Pairs that hold such a word are
+counted by the hashes of both words and joined to the table of all word counts.
 """
 
 from __future__ import annotations
@@ -19,7 +21,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeweave.llm.labels import most_frequent
@@ -33,6 +35,8 @@ BACKOFF = 0.4
 DOCUMENTS_A_PART = 4_000
 PIECE_BYTES = 12 << 20
 _ID_BITS = np.uint64(21)
+_INDEX_BITS = 20
+_INDEX_SHIFT = np.uint64(64 - _INDEX_BITS)
 _COUNTS = "part int, kind int, pairs binary, amounts binary, docs binary"
 
 
@@ -59,23 +63,49 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(counts)], names=["word", "n"])
 
 
-def _word_ids(hashes: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
-    """Place of each word in the sorted vocabulary, or its length for all other words."""
-    if not len(vocabulary):
-        return np.zeros(len(hashes), np.int64)
-    place = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
-    return np.where(vocabulary[place] == hashes, place, len(vocabulary))
+def _first_places(vocabulary: np.ndarray) -> np.ndarray:
+    """Where the words with each value of the leading ``_INDEX_BITS`` begin in the sorted vocabulary."""
+    return np.searchsorted(vocabulary >> _INDEX_SHIFT, np.arange(1 << _INDEX_BITS, dtype=np.uint64)).astype(np.int32)
 
 
-def _pairs(texts: pa.Array, vocabulary: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(word ids, row of each word, whether a word before it is in its text, pair codes)."""
-    hashes, rows = _batch_words(texts)
-    ids = _word_ids(hashes, vocabulary)
-    follows = np.zeros(len(ids), bool)
+def _word_ids(hashes: np.ndarray, vocabulary: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Place of each word in the sorted vocabulary, or its length for all other words.
+
+    Hashes are spread evenly, so each is a few steps from the first place of its
+    leading bits.  That takes a tenth of the time of a binary search.
+    """
+    ended = np.append(vocabulary, np.uint64((1 << 64) - 1))
+    place = first[hashes >> _INDEX_SHIFT].astype(np.int64)
+    left = np.flatnonzero(ended[place] < hashes)
+    while len(left):
+        place[left] += 1
+        left = left[ended[place[left]] < hashes[left]]
+    return np.where(ended[place] == hashes, place, len(vocabulary))
+
+
+def _follows(rows: np.ndarray) -> np.ndarray:
+    """Whether a word before it is in its text."""
+    follows = np.zeros(len(rows), bool)
     follows[1:] = rows[1:] == rows[:-1]
+    return follows
+
+
+def _frequent(ids: np.ndarray, follows: np.ndarray, vocabulary: np.ndarray) -> np.ndarray:
+    """Whether a word, and the one before it in its text, are in the vocabulary."""
+    known = ids < len(vocabulary)
+    known[1:] &= known[:-1] | ~follows[1:]
+    return known
+
+
+def _pairs(texts: pa.Array, vocabulary: np.ndarray,
+           first: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(word ids, row of each word, whether a word before it is in its text, whether both are frequent, pair codes)."""
+    hashes, rows = _batch_words(texts)
+    ids = _word_ids(hashes, vocabulary, first)
+    follows = _follows(rows)
     codes = np.zeros(len(ids), np.uint64)
     codes[1:] = (ids[:-1].astype(np.uint64) << _ID_BITS) | ids[1:].astype(np.uint64)
-    return ids, rows, follows, codes
+    return ids, rows, follows, _frequent(ids, follows, vocabulary), codes
 
 
 def _packed(parts: int, kind: int, pairs: np.ndarray, amounts: np.ndarray, docs: np.ndarray | None) -> pa.RecordBatch:
@@ -140,6 +170,37 @@ def _looked_up(pairs: np.ndarray, known: np.ndarray, counts: np.ndarray) -> np.n
     return np.where(known[place] == pairs, counts[place], 0)
 
 
+def _rare_scores(texts: DataFrame, counted: DataFrame, vocabulary, total: int) -> DataFrame:
+    """(doc_id, log_score) of each word that is not in the vocabulary or follows one that is not.
+
+    Such a pair is no more frequent than its rarer word, so no key is hot.
+    """
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, first, singles = vocabulary.value
+        for batch in _pieces(batches):
+            hashes, rows = _batch_words(batch.column(1))
+            ids, follows = _word_ids(hashes, known, first), _follows(rows)
+            at = np.flatnonzero(~_frequent(ids, follows, known))
+            counts = np.where(ids < len(known), singles[ids], 0).astype(np.int64)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0).take(pa.array(rows[at])), pa.array(hashes[at - 1].view(np.int64), mask=~follows[at]),
+                 pa.array(hashes[at].view(np.int64)), pa.array(counts[at - 1]), pa.array(counts[at])],
+                names=["doc_id", "before", "word", "before_n", "word_n"])
+
+    pairs = (texts.mapInArrow(rare, "doc_id long, before long, word long, before_n long, word_n long")
+             .withColumn("n", F.count("*").over(Window.partitionBy("before", "word"))).where("doc_id is not null"))
+    seen = F.col("before").isNotNull() & (F.col("n") >= LEAST)
+    # One count is needed: of the word before a known pair, else of the word itself.  If the vocabulary has it,
+    # the other word is the rare one, and serves as the key all the same.
+    pairs = (pairs.withColumn("seen", seen).withColumn("known", F.when(seen, F.col("before_n")).otherwise(F.col("word_n")))
+             .withColumn("rare", F.when(F.col("seen") == (F.col("known") == 0), F.col("before")).otherwise(F.col("word"))))
+    single = F.when(F.col("known") > 0, F.col("known")).otherwise(F.col("single"))
+    score = (F.when(F.col("seen"), F.log(F.col("n") / single)).when(F.col("before").isNull(), F.log(single / total))
+             .otherwise(F.log(BACKOFF * single / total)))
+    return (pairs.join(counted.select(F.col("word").alias("rare"), F.col("n").alias("single")), "rare")
+            .select("doc_id", score.alias("log_score")))
+
+
 def corpus_scores(documents: DataFrame) -> DataFrame:
     """(doc_id, n_words, log_score): words of each text and the sum of their log stupid-backoff scores.
 
@@ -156,13 +217,13 @@ def corpus_scores(documents: DataFrame) -> DataFrame:
     frequent = most_frequent(counted, "n", VOCABULARY).toArrow().to_pandas()
     hashes = frequent.word.to_numpy(np.int64).view(np.uint64)
     order = np.argsort(hashes)
-    singles = np.append(frequent.n.to_numpy(np.int64)[order], max(total - int(frequent.n.sum()), 1)).astype(np.float64)
-    vocabulary = context.broadcast((hashes[order], singles))
+    singles = np.append(frequent.n.to_numpy(np.int64)[order], 1).astype(np.float64)  # the last place is never scored
+    vocabulary = context.broadcast((hashes[order], _first_places(hashes[order]), singles))
 
     def pair_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in _pieces(batches):
-            _, _, follows, codes = _pairs(batch.column(1), vocabulary.value[0])
-            found, counts = np.unique(codes[follows], return_counts=True)
+            _, _, follows, frequent, codes = _pairs(batch.column(1), *vocabulary.value[:2])
+            found, counts = np.unique(codes[follows & frequent], return_counts=True)
             yield _packed(parts, 0, found, counts.astype(np.uint64), None)
 
     def by_part(rows: DataFrame) -> DataFrame:
@@ -174,24 +235,25 @@ def corpus_scores(documents: DataFrame) -> DataFrame:
     head = context.broadcast((top.pair.to_numpy(np.int64).view(np.uint64), top.n.to_numpy(np.float64)))
 
     def backed_off(ids: np.ndarray) -> np.ndarray:
-        return np.log(BACKOFF * vocabulary.value[1][ids] / total)
+        return np.log(BACKOFF * vocabulary.value[2][ids] / total)
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Pairs to look up, and (part -1) what is known at once: word counts, first words and frequent pairs."""
-        singles = vocabulary.value[1]
+        singles = vocabulary.value[2]
         for batch in _pieces(batches):
-            ids, rows, follows, codes = _pairs(batch.column(1), vocabulary.value[0])
+            ids, rows, follows, frequent, codes = _pairs(batch.column(1), *vocabulary.value[:2])
             docs = batch.column(0).to_numpy(zero_copy_only=False).astype(np.int64)
             seen = np.where(follows, _looked_up(codes, *head.value), 0)
             before = np.concatenate([ids[:1], ids[:-1]])
             scores = np.where(follows, np.log(np.maximum(seen, 1) / singles[before]), np.log(singles[ids] / max(total, 1)))
-            ready = ~follows | (seen > 0)
+            ready = frequent & (~follows | (seen > 0))
+            wanted = frequent & ~ready
             sums = np.stack([np.bincount(rows, minlength=len(docs)).astype(np.float64),
                              np.bincount(rows[ready], scores[ready], len(docs))])
             yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([1], pa.int32()), pa.array([b""], pa.binary()),
                                               pa.array([sums.tobytes()], pa.binary()), pa.array([docs.tobytes()], pa.binary())],
                                              names=["part", "kind", "pairs", "amounts", "docs"])
-            yield _packed(parts, 1, codes[~ready], rows[~ready].astype(np.uint16 if len(docs) <= 65536 else np.uint32), docs)
+            yield _packed(parts, 1, codes[wanted], rows[wanted].astype(np.uint16 if len(docs) <= 65536 else np.uint32), docs)
 
     def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Sums per document, packed as they were asked; a partition's counts come before the pairs that ask for them."""
@@ -213,7 +275,7 @@ def corpus_scores(documents: DataFrame) -> DataFrame:
                     rows = amounts.view(np.uint16 if len(docs) <= 65536 else np.uint32)
                     seen = _looked_up(pairs, known, counts)
                     before, ids = (pairs >> _ID_BITS).astype(np.int64), (pairs & np.uint64((1 << 21) - 1)).astype(np.int64)
-                    scores = np.where(seen > 0, np.log(np.maximum(seen, 1) / vocabulary.value[1][before]), backed_off(ids))
+                    scores = np.where(seen > 0, np.log(np.maximum(seen, 1) / vocabulary.value[2][before]), backed_off(ids))
                     found = np.stack([np.zeros(len(docs)), np.bincount(rows, scores, len(docs))])
                 yield pa.RecordBatch.from_arrays([pa.array([ids_of_docs], pa.binary()), pa.array([found.tobytes()], pa.binary())],
                                                  names=["docs", "sums"])
@@ -238,5 +300,10 @@ def corpus_scores(documents: DataFrame) -> DataFrame:
 
     asking = texts.where("doc_id is not null").mapInArrow(asked, _COUNTS)
     answers = by_part(table.union(asking)).mapInArrow(answered, "docs binary, sums binary")
-    return (answers.repartition("docs").sortWithinPartitions("docs")
-            .mapInArrow(summed, "doc_id long, n_words long, log_score double").groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score")))
+    scores = (answers.repartition("docs").sortWithinPartitions("docs")
+              .mapInArrow(summed, "doc_id long, n_words long, log_score double"))
+    if int(frequent.n.sum()) < total:
+        others = counted.where(F.col("n") < int(frequent.n.min())) if len(frequent) else counted
+        rare = _rare_scores(texts, others, vocabulary, total)
+        scores = scores.union(rare.select("doc_id", F.lit(0).cast("long"), "log_score"))
+    return scores.groupBy("doc_id").agg(F.sum("n_words").alias("n_words"), F.sum("log_score").alias("log_score"))

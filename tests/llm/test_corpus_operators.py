@@ -125,7 +125,9 @@ def test_nearest_vectors_equal_brute_force(spark):
     assert not found
 
 
-def test_language_scores_equal_a_direct_count(spark):
+@pytest.mark.parametrize("vocabulary", [language_model.VOCABULARY, 90, 0])
+def test_language_scores_equal_a_direct_count(spark, monkeypatch, vocabulary):
+    monkeypatch.setattr(language_model, "VOCABULARY", vocabulary)
     texts = [*ODD, prose(1), prose(1), prose(2), prose(1)[:150]]
     docs = table(spark, texts, start=10).distinct()
     words = [(text or "").encode().lower().split() for text in texts]
