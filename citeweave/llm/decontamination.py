@@ -5,7 +5,8 @@ typed placeholders.  The windows of ``WINDOW`` canonical words of all benchmark
 items are hash-joined to those of the documents.  A document leaks an item if it
 holds at least ``SHARE`` of the item's windows and the slots are consistent:
 either their values are the item's own, or each value of the item was replaced
-by the same other value throughout.
+by the same other value throughout.  One consistent occurrence is enough, so a
+worksheet with several versions of an item leaks it.
 
 Documents are read once and not shuffled.  A bitmap of fixed size, built from
 the benchmark's windows, keeps the windows that cannot match out of the join.
@@ -120,11 +121,18 @@ def benchmark_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
                          f"doc_id {id_type}, gram long, at long, value long, size int"))
     total = items.groupBy("item_id").agg(F.countDistinct("gram").alias("windows"))
     slot = F.when(F.col("slot") != 0, F.col("slot"))
-    pairs = (found.select("doc_id", "gram", "value").distinct().join(items.select("item_id", "gram", "slot").distinct(), "gram")
+    sets = {"grams": F.col("gram"), "slots": slot, "same": F.when(F.col("slot") == F.col("value"), slot),
+            "mapped": F.when(F.col("slot") != 0, F.struct("slot", "value"))}
+    consistent = ((F.size("same") >= CONSISTENT * F.size("slots")) | (F.size("slots") >= CONSISTENT * F.size("mapped")))
+    # Matches of one occurrence lie at the same distance from their places in the item.  Words put in or left out
+    # shift the rest, so the matches of the whole document are judged together as well.
+    pairs = (found.join(items.select("item_id", "gram", "place", "slot"), "gram")
+             .groupBy("doc_id", "item_id", (F.col("at") - F.col("place")).alias("offset"))
+             .agg(*(F.collect_set(value).alias(name) for name, value in sets.items()))
+             .withColumn("whole", F.when(consistent, F.size("grams")).otherwise(0))
              .groupBy("doc_id", "item_id")
-             .agg(F.size(F.collect_set("gram")).alias("matched"), F.size(F.collect_set(slot)).alias("slots"),
-                  F.size(F.collect_set(F.when(F.col("slot") == F.col("value"), slot))).alias("same"),
-                  F.size(F.collect_set(F.when(F.col("slot") != 0, F.struct("slot", "value")))).alias("mapped")))
-    return (pairs.join(total, "item_id").where(F.col("matched") >= SHARE * F.col("windows"))
-            .where((F.col("same") >= CONSISTENT * F.col("slots")) | (F.col("slots") >= CONSISTENT * F.col("mapped")))
+             .agg(F.max("whole").alias("whole"), *(F.array_distinct(F.flatten(F.collect_list(name))).alias(name) for name in sets))
+             .withColumn("matched", F.size("grams")))
+    least = SHARE * F.col("windows")
+    return (pairs.join(total, "item_id").where((F.col("matched") >= least) & (consistent | (F.col("whole") >= least)))
             .select("doc_id", "item_id", F.col("matched").cast("long").alias("matched"), "windows"))

@@ -151,6 +151,16 @@ def test_benchmark_leaks_with_changed_slots(spark):
     assert decontamination.benchmark_leaks(table(spark, texts), bench.where("false")).count() == 0
 
 
+def test_benchmark_leaks_with_two_versions_in_one_document(spark):
+    item = "A train leaves Boston at 7 and covers 120 miles before it meets Anna near Denver with 130 crates on board today"
+    versions = [item.translate(str.maketrans("123", digits)).replace("Boston", a).replace("Anna", b).replace("Denver", c)
+                for digits, a, b, c in (("456", "Madrid", "Maria", "Toledo"), ("789", "Lyon", "Claire", "Nantes"))]
+    mixed = item.replace("120", "5").replace("130", "6").replace("Boston", "Anna")
+    bench = spark.createDataFrame([(1, item)], "item_id int, text string")
+    docs = table(spark, [f"{prose(1)}. {versions[0]}. {prose(2)}. {versions[1]}.", f"{prose(3)}. {mixed[:50]}"])
+    assert [(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, bench).collect()] == [(0, 1)]
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
