@@ -42,6 +42,18 @@ UNITS = ["mm", "cm", "m", "km", "inch", "inches", "foot", "feet", "yards", "mile
          "hours", "days", "weeks", "months", "years", "percent", "dollars", "cents", "euros", "usd", "eur", "kmh", "mph",
          "meters", "metres", "kilometers", "kilometres", "celsius", "fahrenheit", "watts", "volts"]
 
+# Words that open a sentence with a capital and are no names.
+OPENERS = """a about above according after all also although among an and another any anyone are as assume at
+because before below besides between both but by calculate can choose complete compute consider could define describe
+despite determine did do does draw due during each either estimate evaluate even every everyone explain express
+few finally find first for from given had has have he hence her here his how however if in initially instead into is it its
+last later let list many may more most much my name neither next no none nor not note nothing now of on once one only or
+other our out over per please prove round select several she should show simplify since sketch so solve some state
+still such suppose take that the their then there therefore these they this those though through thus to today together
+tomorrow two three four five six seven eight nine ten twelve twice under unless until up use using very was we were what
+when whenever where whether which while who whom whose why will with within without would write yes yesterday yet you your
+answer question""".split()
+
 
 def _hashes_of(terms: list[str]) -> np.ndarray:
     data = np.frombuffer(" ".join(terms).encode(), np.uint8)
@@ -49,15 +61,23 @@ def _hashes_of(terms: list[str]) -> np.ndarray:
 
 
 _UNIT_HASHES = _hashes_of(UNITS)
+_OPENER_HASHES = _hashes_of(OPENERS)
 NUMBER, NAME, UNIT = (np.uint64(k) for k in (1, 2, 3))
 
 
 def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(canonical hashes, slot values or 0, row bounds) of the words of a slice.
 
-    A number is a word that begins with a digit.  A name is a capitalised word
-    that does not open a sentence and is followed by a lower-case letter.
+    A number is a word that begins with a digit; a point or comma between two
+    digits belongs to it.  A name is a capital followed by lower-case letters,
+    at the start of a sentence only if it is none of ``OPENERS``.
     """
+    digit = _DIGIT[data]
+    inner = np.zeros(len(data), bool)
+    inner[1:-1] = digit[:-2] & digit[2:] & ((data[1:-1] == ord(".")) | (data[1:-1] == ord(",")))
+    inner[offsets[offsets < len(data)]] = False
+    inner[offsets[offsets > 0] - 1] = False
+    data = np.where(inner, np.uint8(255), data)  # no byte of UTF-8 text, and no gap
     hashes, starts, ends, bounds = words(data, offsets, GAPS)
     if not len(hashes):
         return hashes, hashes, bounds
@@ -66,7 +86,7 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
     opens[1:] = marks[starts[1:]] > marks[ends[:-1]]
     opens[bounds[:-1][bounds[:-1] < len(hashes)]] = True
     first, second = data[starts], data[np.minimum(starts + 1, len(data) - 1)]
-    name = (first >= 65) & (first <= 90) & (ends - starts > 1) & ((second >= 97) | (second >= 128)) & ~opens
+    name = (first >= 65) & (first <= 90) & (ends - starts > 1) & (second >= 97) & ~(opens & np.isin(hashes, _OPENER_HASHES))
     kind = np.where(_DIGIT[first], NUMBER, np.where(name, NAME, np.where(np.isin(hashes, _UNIT_HASHES), UNIT, np.uint64(0))))
     return np.where(kind > 0, mix(kind), hashes), np.where(kind > 0, hashes, np.uint64(0)), bounds
 

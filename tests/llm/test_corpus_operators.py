@@ -161,6 +161,16 @@ def test_benchmark_leaks_with_two_versions_in_one_document(spark):
     assert [(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, bench).collect()] == [(0, 1)]
 
 
+def test_benchmark_leaks_with_changed_sentence_openers_and_number_forms(spark):
+    items = ["Tom has 5 apples. Sara has 3 apples. Kim has 4 pears. How many fruits do they have together?",
+             "a shop sold 120 loaves on monday and 340 rolls on friday, then gave 55 cakes away before it closed for the week"]
+    changed = [items[0].replace("Tom", "Ivan").replace("Sara", "Lena").replace("Kim", "Omar"),
+               items[1].replace("120", "1,340").replace("340 rolls", "5.5 rolls").replace("55", "2,000.25")]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    docs = table(spark, [f"{prose(k)}. {text} {prose(k + 9)}" for k, text in enumerate(changed)])
+    assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, bench).collect()} == {(0, 0), (1, 1)}
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
