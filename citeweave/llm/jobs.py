@@ -8,8 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave.llm import (bpe, decontamination, language_model, near_duplicates, nearest, personal_data, quality,
-                           token_counts, toxicity, url_rules)
+from citeweave.llm import (bpe, decontamination, language_model, near_duplicates, nearest, personal_data, quality, source_audit,
+                           token_counts, toxicity, url_rules, whitening)
 from citeweave.llm.labels import fold
 from citeweave.llm.vocabulary import read_tokenizer
 
@@ -101,3 +101,27 @@ def document_language_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How well the corpus predicts each document: doc_id, n_words, log_score and the mean log score of a word."""
     scored = language_model.corpus_scores(_table(spark, folder, "documents"))
     return scored.withColumn("mean_log_score", F.col("log_score") / F.nullif(F.col("n_words"), F.lit(0)))
+
+
+def embedding_whitening(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings on their 32 leading components, scaled to unit variance: one row per vector and component.
+
+    Entries are fixed-point numbers with a step of 1/64, so sums over any
+    number of vectors are exact.  Vectors that are null or hold a null or
+    non-finite entry take no part.
+    """
+    entry = F.transform("embedding", lambda c: F.floor(c.cast("double") * 64).cast("long") + 1_000_000)
+    vectors = (_table(spark, folder, "embeddings").where(whitening.complete(F.col("embedding")))
+               .select("vec_id", entry.alias("vector")))
+    model = whitening.fit_whitening(vectors)
+    shares = F.lit([float(share) for share in model.explained]).cast("array<double>")
+    return (whitening.add_whitened(vectors, model)
+            .select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened"))
+            .select("vec_id", (F.col("place") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation",
+                    "whitened", F.get(shares, "place").alias("explained"),
+                    F.lit(model.identity_error).alias("identity_error")))
+
+
+def document_source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How the vocabulary of each (lang, source) differs from its language's other sources, and by which terms."""
+    return source_audit.source_divergence(_table(spark, folder, "documents"))

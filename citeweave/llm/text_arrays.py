@@ -69,13 +69,8 @@ def mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def words(data: np.ndarray, offsets: np.ndarray,
-          gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """(hashes, starts, ends, row bounds) of the words of a slice.
-
-    A word is a maximal run of bytes outside ``gaps`` within one text; A-Z
-    hashes as a-z.  Words of row k are ``bounds[k]:bounds[k + 1]``.
-    """
+def word_bounds(data: np.ndarray, offsets: np.ndarray, gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray]:
+    """(starts, ends) of the words of a slice: maximal runs of bytes outside ``gaps`` within one text."""
     size = len(data)
     inside = np.zeros(size + 1, bool)
     np.logical_not(gaps[data], out=inside[:size])
@@ -83,8 +78,17 @@ def words(data: np.ndarray, offsets: np.ndarray,
     edge[offsets] = True
     before = np.zeros(size + 1, bool)
     before[1:] = inside[:-1]
-    starts = np.flatnonzero(inside & (edge | ~before))
-    ends = np.flatnonzero(before & (edge | ~inside))
+    return np.flatnonzero(inside & (edge | ~before)), np.flatnonzero(before & (edge | ~inside))
+
+
+def words(data: np.ndarray, offsets: np.ndarray,
+          gaps: np.ndarray = SPACE) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """(hashes, starts, ends, row bounds) of the words of a slice.
+
+    A-Z hashes as a-z.  Words of row k are ``bounds[k]:bounds[k + 1]``.
+    """
+    size = len(data)
+    starts, ends = word_bounds(data, offsets, gaps)
     power, inverse = _power_tables(max(size + 1, SLICE_BYTES + 1))
     total = np.zeros(size + 1, np.uint64)
     np.cumsum(BYTE_VALUES[data] * power[:size], out=total[1:])
