@@ -11,7 +11,7 @@ Products are taken in blocks of terms and sources, in whole numbers.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -97,7 +97,7 @@ def _levels(prices: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def price_differences(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     """Sum over the terms (rows) of the difference of prices, for each pair of a left and a right source (columns)."""
-    total, parts = np.zeros((left.shape[1], right.shape[1]), np.int64), [(left, right)]
+    total, parts = np.zeros((left.shape[1], right.shape[1]), np.int64), [(left, right)] if len(left) else []
     while parts:
         left, right = parts.pop()
         (a, a_price, a_first), (b, b_price, b_first) = _levels(left), _levels(right)
@@ -111,28 +111,30 @@ def price_differences(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return total
 
 
-def _multiply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Price one pair of blocks after the other."""
-    for batch in batches:
-        for row in range(batch.num_rows):
-            lang, tiles = batch.column(0)[row].as_py(), [batch.column(k)[row].as_py() for k in (1, 2)]
-            entries = [batch.column(k)[row].values for k in (3, 4)]
-            absent = [batch.column(k)[row].values.to_numpy() for k in (5, 6)]
-            terms = pa.chunked_array([side.field("term") for side in entries]).combine_chunks().dictionary_encode()
-            codes = np.split(terms.indices.to_numpy(), [len(entries[0])])
-            sides = []
-            for side, code, zero in zip(entries, codes, absent, strict=True):
-                prices = np.tile(zero, (len(terms.dictionary), 1))
-                prices[code, side.field("place").to_numpy()] = side.field("price").to_numpy()
-                sides.append(prices)
-            order = np.argsort(sides[0].max(1), kind="stable")  # terms of like counts share their levels
-            value = price_differences(sides[0][order], sides[1][order])
-            left, right = np.indices(value.shape).reshape(2, -1) + np.array(tiles)[:, None] * SOURCES
-            kept = left < right
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([lang] * int(kept.sum()), pa.string()), pa.array(left[kept]), pa.array(right[kept]),
-                 pa.array(value.ravel()[kept]), pa.array(np.full(kept.sum(), len(terms.dictionary)))],
-                names=["lang", "left", "right", "value", "seen"])
+def _multiply(width: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Price one pair of blocks after the other; a full block has ``width`` sources."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                lang, tiles = batch.column(0)[row].as_py(), [batch.column(k)[row].as_py() for k in (1, 2)]
+                entries = [batch.column(k)[row].values for k in (3, 4)]
+                absent = [batch.column(k)[row].values.to_numpy() for k in (5, 6)]
+                terms = pa.chunked_array([side.field("term") for side in entries]).combine_chunks().dictionary_encode()
+                codes = np.split(terms.indices.to_numpy(), [len(entries[0])])
+                sides = []
+                for side, code, zero in zip(entries, codes, absent, strict=True):
+                    prices = np.tile(zero, (len(terms.dictionary), 1))
+                    prices[code, side.field("place").to_numpy()] = side.field("price").to_numpy()
+                    sides.append(prices)
+                order = np.argsort(sides[0].max(1), kind="stable")  # terms of like counts share their levels
+                value = price_differences(sides[0][order], sides[1][order])
+                left, right = np.indices(value.shape).reshape(2, -1) + np.array(tiles)[:, None] * width
+                kept = left < right
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([lang] * int(kept.sum()), pa.string()), pa.array(left[kept]), pa.array(right[kept]),
+                     pa.array(value.ravel()[kept]), pa.array(np.full(kept.sum(), len(terms.dictionary)))],
+                    names=["lang", "left", "right", "value", "seen"])
+    return run
 
 
 def source_divergence(documents: DataFrame, least: int = LEAST_DOCUMENTS, top_terms: int = 50) -> DataFrame:
@@ -162,16 +164,19 @@ def source_divergence(documents: DataFrame, least: int = LEAST_DOCUMENTS, top_te
                      (F.col("price") - F.col("usual")).alias("value")))
 
     tile = F.floor(F.col("number") / SOURCES).cast("int").alias("tile")
-    absent = (groups.groupBy("lang", tile)
-              .agg(F.transform(F.sort_array(F.collect_list(F.struct("number", "absent"))), lambda g: g["absent"]).alias("absent")))
-    blocks = (priced.groupBy("lang", F.expr(f"pmod(xxhash64(term), 1 + terms div {TERMS})").alias("block"), tile)
-              .agg(F.collect_list(F.struct("term", (F.col("number") % SOURCES).alias("place"), "price")).alias("entries"))
-              .join(absent, ["lang", "tile"]))
+    block = F.expr(f"pmod(xxhash64(term), 1 + terms div {TERMS})").alias("block")
+    entries = (priced.groupBy("lang", block, tile)
+               .agg(F.collect_list(F.struct("term", (F.col("number") % SOURCES).alias("place"), "price")).alias("entries")))
+    blocks = (groups.where("terms > 0").groupBy("lang", "terms", tile)
+              .agg(F.transform(F.sort_array(F.collect_list(F.struct("number", "absent"))), lambda g: g["absent"]).alias("absent"))
+              .withColumn("block", F.explode(F.expr(f"sequence(0L, terms div {TERMS})")))
+              .join(entries, ["lang", "block", "tile"], "left")
+              .withColumn("entries", F.coalesce("entries", F.array())))
     left, right = (blocks.select("lang", "block", *[F.col(c).alias(f"{side}_{c}") for c in ("tile", "entries", "absent")])
                    for side in ("left", "right"))
     products = (left.join(right, ["lang", "block"]).where("left_tile <= right_tile")
                 .select("lang", "left_tile", "right_tile", "left_entries", "right_entries", "left_absent", "right_absent")
-                .mapInArrow(_multiply, "lang string, left long, right long, value long, seen long")
+                .mapInArrow(_multiply(SOURCES), "lang string, left long, right long, value long, seen long")
                 .groupBy("lang", "left", "right").agg(F.sum("value").alias("value"), F.sum("seen").alias("seen")))
     one, other = (groups.select("lang", F.col("number").alias(side), F.col("source").alias(f"{side}_source"),
                                 F.col("absent").alias(f"{side}_absent"), *also)
