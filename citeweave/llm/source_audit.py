@@ -26,7 +26,7 @@ BILLION = 1_000_000_000
 SMOOTHING = 5
 TERMS, SOURCES = 8192, 256  # rows and sources of a block
 COLUMNS = 1024  # level columns that one product may have before its terms are halved
-HELD_COUNTS = 2_000_000  # counts that a task gathers before it adds them up
+HELD_COUNTS = 1_000_000  # counts that a task gathers before it adds them up
 
 # A term is a run of letters A-Z and of characters outside ASCII.
 NO_LETTER = np.ones(256, bool)
@@ -38,11 +38,12 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     keys, held, size = ["lang", "source", "term"], [], 0
 
     def added() -> pa.Table:
-        total = pa.concat_tables(held).group_by(keys).aggregate([("count", "sum"), ("documents", "sum")])
+        total = pa.concat_tables(held).group_by(keys, use_threads=False).aggregate([("count", "sum"), ("documents", "sum")])
         return total.select([*keys, "count_sum", "documents_sum"]).rename_columns([*keys, "count", "documents"])
 
     for batch in batches:
-        langs, sources = batch.column(0), batch.column(1)
+        langs, sources = batch.column(0).dictionary_encode(), batch.column(1).dictionary_encode()
+        group = langs.indices.to_numpy().astype(np.int64) * len(sources.dictionary) + sources.indices.to_numpy()
         for first, data, offsets in text_slices(batch.column(2)):
             starts, ends = word_bounds(data, offsets, NO_LETTER)
             if not len(starts):
@@ -52,12 +53,16 @@ def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             places = np.append(0, np.cumsum(ends - starts))
             terms = pa.LargeStringArray.from_buffers(len(starts), pa.py_buffer(places), pa.py_buffer(letters)).dictionary_encode()
             row = np.repeat(np.arange(len(offsets) - 1), np.diff(np.searchsorted(starts, offsets)))
-            found, counts = np.unique(row * len(terms.dictionary) + terms.indices.to_numpy(), return_counts=True)
-            row, term = np.divmod(found, len(terms.dictionary))
+            in_row, counts = np.unique(row * len(terms.dictionary) + terms.indices.to_numpy(), return_counts=True)
+            row, term = np.divmod(in_row, len(terms.dictionary))
+            in_group, place = np.unique(group[first + row] * len(terms.dictionary) + term, return_inverse=True)
+            found, term = np.divmod(in_group, len(terms.dictionary))
+            lang, source = np.divmod(found, len(sources.dictionary))
             held.append(pa.table({
-                "lang": langs.take(pa.array(first + row)), "source": sources.take(pa.array(first + row)),
-                "term": terms.dictionary.take(pa.array(term)), "count": counts, "documents": np.ones(len(row), np.int64)}))
-            size += len(row)
+                "lang": langs.dictionary.take(pa.array(lang)), "source": sources.dictionary.take(pa.array(source)),
+                "term": terms.dictionary.take(pa.array(term)),
+                "count": np.bincount(place, counts).astype(np.int64), "documents": np.bincount(place)}))
+            size += len(in_group)
             if size > HELD_COUNTS:
                 held = [added()]
                 size = held[0].num_rows
