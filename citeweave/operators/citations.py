@@ -5,9 +5,9 @@ cohort's works, to the corpus assertions they match, to registry metadata of
 the cited DOI and to the curated repository subjects.  Reports count over the
 table deduplicated per (cited accession, citing DOI).
 
-Joins keyed by the cited accession meet the hot accession on one side; they
-are left joins whose skewed partitions adaptive execution splits, and every
-report aggregates with map-side combining before its shuffle.
+Joins keyed by the cited dataset alone meet the most cited accession on one side;
+they deal its rows over several tasks (``operators.skew``).  Every report
+aggregates with map-side combining before its shuffle.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from citeweave.functions.identifiers import clean_doi
 from citeweave.operators.corpus import corpus_match_keys, select_repository
 from citeweave.operators.dedup import keep_first
 from citeweave.operators.mentions import match_corpus
+from citeweave.operators.skew import spread_left_join
 from citeweave.operators.works import affiliation_flag, flag_affiliations, label_rows
+from citeweave.session import materialize
 
 # Work attributes carried onto each citation, with their names there.
 CITING_WORK_COLUMNS = {
@@ -99,14 +101,15 @@ def fill_cited_metadata(citations: DataFrame, doi_metadata: DataFrame) -> DataFr
     One left join to the metadata (one row per DOI).  The pseudo-repository
     'doi' is replaced by the publisher (else null); subjects and funders from
     the corpus are kept when non-empty, else taken from the metadata.  An
-    empty title counts as missing.
+    empty title counts as missing.  ``citations`` is read twice, first to find
+    the datasets with the most citations, so it should be a stored table.
     """
     meta = keep_first(doi_metadata, ["doi"]).select(
         F.col("doi").alias("target"),
         F.col("title").alias("__title"), F.col("has_affiliation_data").alias("__has_affils"),
         F.col("repository").alias("__repository"), F.col("subjects").alias("__subjects"),
         F.col("funders").alias("__funders"))
-    joined = citations.join(meta, on="target", how="left")
+    joined = spread_left_join(citations, meta, "target")
     return joined.withColumns({
         "cited_title": F.nullif(F.col("__title"), F.lit("")),
         "doi_api_has_affils": F.col("__has_affils"),
@@ -133,7 +136,7 @@ def consolidate_citations(mention_dois: DataFrame, works: DataFrame, corpus: Dat
     ``works`` are deduplicated, enriched work rows; ``repository_subjects``
     may be None to stop before the repository-subject fallback.
     """
-    cited = fill_cited_metadata(cite_cohort(mention_dois, works, corpus, institutions), doi_metadata)
+    cited = fill_cited_metadata(materialize(cite_cohort(mention_dois, works, corpus, institutions), "cohort-citations"), doi_metadata)
     if repository_subjects is not None:
         cited = fill_subjects_by_repository(cited, repository_subjects)
     return cited.select(*consolidated_columns(list(institutions)))
@@ -161,6 +164,7 @@ def citations_export(mention_dois: DataFrame, works: DataFrame, corpus: DataFram
     cited = (match_corpus(mention_dois.join(citing, on="DOI"), corpus)
              .withColumnsRenamed({"accession_number": "target", "DOI": "citing_doi", "repository_europepmc": "cited_repository"})
              .withColumn("cited_is_doi", clean_doi("target").isNotNull()))
+    cited = materialize(cited, "work-citations")
     return fill_subjects_by_repository(fill_cited_metadata(cited, doi_metadata), repository_subjects).select(*EXPORTED_COLUMNS)
 
 
@@ -231,11 +235,11 @@ def top_repositories(citations: DataFrame, label: str, k: int = 11) -> DataFrame
 
 
 def corpus_citing_works(corpus: DataFrame, works: DataFrame, repository: str) -> DataFrame:
-    """One repository's assertions with the citing work's attributes (left join on DOI text)."""
+    """One repository's assertions with those attributes of the citing work that ``works`` has (left join on DOI text)."""
     rows = select_repository(corpus, "repository", repository)
     w = works.filter(F.col("doi").isNotNull()).select(
         F.col("doi").alias("publication"), "publication_date",
-        *[F.col(k).alias(v) for k, v in CITING_WORK_COLUMNS.items()])
+        *[F.col(k).alias(v) for k, v in CITING_WORK_COLUMNS.items() if k in works.columns])
     joined = rows.join(w, on="publication", how="left")
     return joined.withColumns({
         "target_upper": F.upper("dataset"),
@@ -244,9 +248,12 @@ def corpus_citing_works(corpus: DataFrame, works: DataFrame, repository: str) ->
     }).withColumnsRenamed({"funders": "cited_funders", "subjects": "cited_subjects"}).drop("publication_date")
 
 
-def attach_contacts(citations: DataFrame, contacts: DataFrame) -> DataFrame:
-    """Depositor contacts by accession (left join on target_upper = acc)."""
-    return citations.join(contacts.withColumnRenamed("acc", "target_upper"), on="target_upper", how="left")
+def attach_contacts(citations: DataFrame, contacts: DataFrame, counted: DataFrame | None = None) -> DataFrame:
+    """Depositor contacts by accession (left join on target_upper = acc).
+
+    ``counted`` may be a cheaper table with the same ``target_upper`` values, to find the most cited ones in.
+    """
+    return spread_left_join(citations, contacts.withColumnRenamed("acc", "target_upper"), "target_upper", counted)
 
 
 def top_field_shares(citations: DataFrame, k: int = 21) -> DataFrame:

@@ -107,15 +107,15 @@ def work_primary_topic(raw: DataFrame) -> DataFrame:
                       *[c.alias(n) for n, c in primary_topic_columns().items()])
 
 
+def detail_columns() -> dict[str, Column]:
+    """What a record's nested fields tell: institution sets, funders, primary topic and datasets."""
+    return {**institution_set_columns(), "funders": funder_set_column(), **primary_topic_columns(),
+            "datasets": F.coalesce(F.col("datasets"), empty_strings())}
+
+
 def enriched_works(raw: DataFrame) -> DataFrame:
-    """Flat work rows plus institution sets, funders, primary topic and datasets."""
-    return raw.select(
-        *_flat_work_columns(),
-        *[c.alias(n) for n, c in institution_set_columns().items()],
-        funder_set_column().alias("funders"),
-        *[c.alias(n) for n, c in primary_topic_columns().items()],
-        F.coalesce(F.col("datasets"), empty_strings()).alias("datasets"),
-    )
+    """Flat work rows plus all details."""
+    return raw.select(*_flat_work_columns(), *[c.alias(n) for n, c in detail_columns().items()])
 
 
 def dedup_works(works: DataFrame) -> DataFrame:
@@ -132,6 +132,22 @@ def dedup_works(works: DataFrame) -> DataFrame:
     return with_doi.unionByName(per_id.filter(F.col("doi").isNull()))
 
 
+def deduplicated_works(raw: DataFrame, details: Sequence[str] = ()) -> DataFrame:
+    """``dedup_works`` in two steps: choose the records by their plain columns, then fetch the ``details`` of those.
+
+    ``raw`` must carry its storage order in ``__file`` and ``__row``, which
+    also decides between records that agree in all plain columns.  Nested
+    fields that no detail needs are never read, and the others are not
+    dragged through the choice.
+    """
+    place = ["__file", "__row"]
+    chosen = dedup_works(raw.select(*_flat_work_columns(), *place))
+    if details:
+        columns = detail_columns()
+        chosen = chosen.join(raw.select(*place, *[columns[name].alias(name) for name in details]), on=place)
+    return chosen.select(*FLAT_WORK_COLUMNS, *details)
+
+
 def institution_ror_map(institutions: DataFrame) -> DataFrame:
     """Short institution id to short ROR id; the row stored last wins.
 

@@ -12,39 +12,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from citeweave.operators import citations as CT
+from citeweave.operators.corpus import select_repository
 from citeweave.operators.mentions import value_counts
 from citeweave.operators.metadata import repository_subjects, resolve_doi_metadata
 from citeweave.plans import coverage, records, works
-from citeweave.plans.tables import read_table
+from citeweave.plans.tables import read_table, table_path
+from citeweave.stored import stored_table
 
 
-def _consolidate(spark: SparkSession, folder: str, institutions: Mapping[str, str] | None,
-                 with_sheet: bool) -> tuple[DataFrame, list[str]]:
-    chosen = works.cohort(spark, folder, institutions)
-    meta = resolve_doi_metadata(read_table(spark, folder, "registry_responses"))
-    sheet = repository_subjects(read_table(spark, folder, "repository_sheet")) if with_sheet else None
-    table = CT.consolidate_citations(
-        coverage.publication_dois(spark, folder), works.deduplicated(spark, folder),
-        coverage.corpus(spark, folder), meta, sheet, chosen)
-    return table, list(chosen)
+CITATION_TABLES = ["text_mentions", "id_crosswalk", "citation_assertions", "scholarly_works", "registry_responses"]
+COUNTED_WORK_DETAILS = ["institutions_ror", "lineage", "funders", "primary_topic", "topic_subfield", "topic_field",
+                        "topic_domain", "datasets"]
+
+
+def _filled(spark: SparkSession, folder: str, chosen: Mapping[str, str]) -> DataFrame:
+    """The cohort's consolidated citations before the sheet fallback, stored for all reports."""
+    def build() -> DataFrame:
+        return CT.consolidate_citations(
+            coverage.publication_dois(spark, folder), works.deduplicated(spark, folder, *COUNTED_WORK_DETAILS),
+            coverage.corpus(spark, folder), resolve_doi_metadata(read_table(spark, folder, "registry_responses")), None, chosen)
+    return stored_table(spark, "filled-citations", [table_path(folder, name) for name in CITATION_TABLES], list(chosen.items()), build)
+
+
+def _consolidate(spark: SparkSession, folder: str, chosen: Mapping[str, str]) -> DataFrame:
+    sheet = repository_subjects(read_table(spark, folder, "repository_sheet"))
+    return CT.fill_subjects_by_repository(_filled(spark, folder, chosen), sheet).select(*CT.consolidated_columns(list(chosen)))
 
 
 def consolidate_citations(spark: SparkSession, folder: str,
                           institutions: Mapping[str, str] | None = None) -> DataFrame:
     """The consolidated citation table of the cohort."""
-    return _consolidate(spark, folder, institutions, True)[0]
+    return _consolidate(spark, folder, works.cohort(spark, folder, institutions))
 
 
 def fill_cited_metadata(spark: SparkSession, folder: str,
                         institutions: Mapping[str, str] | None = None) -> DataFrame:
     """Consolidated citations filled from registry metadata, before the sheet fallback."""
-    return _consolidate(spark, folder, institutions, False)[0]
+    return _filled(spark, folder, works.cohort(spark, folder, institutions))
 
 
 def fill_subjects_by_repository(spark: SparkSession, folder: str,
                                 institutions: Mapping[str, str] | None = None) -> DataFrame:
     """Subjects of each cohort citation before and after the fallback to its repository's curated subjects."""
-    cited = _consolidate(spark, folder, institutions, False)[0].withColumn("subjects_before", F.col("cited_subjects"))
+    cited = fill_cited_metadata(spark, folder, institutions).withColumn("subjects_before", F.col("cited_subjects"))
     sheet = repository_subjects(read_table(spark, folder, "repository_sheet"))
     return CT.fill_subjects_by_repository(cited, sheet).select(
         "target", "citing_doi", "cited_repository", "subjects_before", "cited_subjects")
@@ -52,8 +62,12 @@ def fill_subjects_by_repository(spark: SparkSession, folder: str,
 
 def deduplicated_citations(spark: SparkSession, folder: str,
                            institutions: Mapping[str, str] | None = None) -> tuple[DataFrame, list[str]]:
-    table, labels = _consolidate(spark, folder, institutions, True)
-    return CT.dedup_citations(table), labels
+    """The table that all institution reports read, stored until an input changes, and the cohort's labels."""
+    chosen = works.cohort(spark, folder, institutions)
+    inputs = [table_path(folder, name) for name in [*CITATION_TABLES, "repository_sheet"]]
+    table = stored_table(spark, "unique-citations", inputs, list(chosen.items()),
+                         lambda: CT.dedup_citations(_consolidate(spark, folder, chosen)))
+    return table, list(chosen)
 
 
 def dedup_citations(spark: SparkSession, folder: str,
@@ -98,15 +112,23 @@ def institution_domain_counts(spark: SparkSession, folder: str,
 
 # -- one repository's depositors and citing fields -----------------------------
 
-def corpus_citing_works_full(spark: SparkSession, folder: str,
-                             repository: str = coverage.DEFAULT_REPOSITORY) -> DataFrame:
-    return CT.corpus_citing_works(coverage.corpus(spark, folder), works.deduplicated(spark, folder), repository)
+CITING_TOPIC = ["primary_topic", "topic_subfield", "topic_field", "topic_domain"]
+
+
+def _citing_works(spark: SparkSession, folder: str, repository: str, *details: str) -> DataFrame:
+    """One repository's assertions with the citing work's plain columns and the ``details`` asked for."""
+    return CT.corpus_citing_works(coverage.corpus(spark, folder), works.deduplicated(spark, folder, *details), repository)
+
+
+def _with_contacts(spark: SparkSession, folder: str, repository: str, cited: DataFrame) -> DataFrame:
+    counted = select_repository(coverage.corpus(spark, folder), "repository", repository).select(F.upper("dataset").alias("target_upper"))
+    return CT.attach_contacts(cited, records.contacts(spark, folder), counted)
 
 
 def corpus_citing_works(spark: SparkSession, folder: str,
                         repository: str = coverage.DEFAULT_REPOSITORY) -> DataFrame:
     """One repository's assertions with the citing work's attributes."""
-    return corpus_citing_works_full(spark, folder, repository).select(
+    return _citing_works(spark, folder, repository, *CITING_TOPIC).select(
         "id", "target_upper", "citing_openalex_id", "citing_is_oa", "citing_openalex_type",
         "citing_primary_topic", "citing_topic_field", "publication_year")
 
@@ -117,24 +139,22 @@ def citing_domain_counts(spark: SparkSession, folder: str,
 
     Citations whose citing work is unknown or has no topic are left out.
     """
-    cited = corpus_citing_works_full(spark, folder, repository)
-    return value_counts(cited, "citing_topic_domain")
+    return value_counts(_citing_works(spark, folder, repository, "topic_domain"), "citing_topic_domain")
 
 
 def corpus_depositor_contacts(spark: SparkSession, folder: str,
                               repository: str = coverage.DEFAULT_REPOSITORY) -> DataFrame:
     """One repository's assertions with depositor contacts by accession."""
-    cited = corpus_citing_works(spark, folder, repository)
-    return CT.attach_contacts(cited, records.contacts(spark, folder)).select(
+    cited = _citing_works(spark, folder, repository).select("id", "target_upper")
+    return _with_contacts(spark, folder, repository, cited).select(
         "id", "target_upper", "contact_institute", "contact_city", "contact_country")
 
 
 def repository_affiliations(spark: SparkSession, folder: str,
                             repository: str = coverage.DEFAULT_REPOSITORY) -> DataFrame:
     """Citation rows of one repository with citing works and depositor contacts."""
-    cited = corpus_citing_works_full(spark, folder, repository)
-    joined = CT.attach_contacts(cited, records.contacts(spark, folder))
-    return joined.select(
+    cited = _citing_works(spark, folder, repository, "institutions_ror", "funders", "datasets", *CITING_TOPIC)
+    return _with_contacts(spark, folder, repository, cited).select(
         "id", "publication", "dataset", "target_upper", "repository", "publishedDate",
         "corpus_has_affils", "cited_funders", "cited_subjects", *CT.CITING_WORK_COLUMNS.values(), "publication_year",
         "contact_institute", "contact_department", "contact_laboratory",
@@ -144,29 +164,29 @@ def repository_affiliations(spark: SparkSession, folder: str,
 def top_field_shares(spark: SparkSession, folder: str,
                      repository: str = coverage.DEFAULT_REPOSITORY, k: int = 21) -> DataFrame:
     """Top citing fields of one repository's citations, with shares and labels."""
-    return CT.top_field_shares(corpus_citing_works(spark, folder, repository), k)
+    return CT.top_field_shares(_citing_works(spark, folder, repository, "topic_field"), k)
 
 
 # -- all institutions ----------------------------------------------------------
 
 def cited_doi_worklist(spark: SparkSession, folder: str) -> DataFrame:
     """Dataset DOIs cited by the harvested works, to be looked up in the DOI registries."""
-    return CT.cited_doi_worklist(coverage.publication_dois(spark, folder), works.deduplicated_records(spark, folder))
+    return CT.cited_doi_worklist(coverage.publication_dois(spark, folder), works.deduplicated(spark, folder))
 
 
 def citations_outside_cohort_years(spark: SparkSession, folder: str, years: tuple[int, int] = (2013, 2024)) -> DataFrame:
     """Per institution, the citations by works published outside a range of years."""
-    return CT.citations_outside_years(coverage.matches(spark, folder), works.deduplicated(spark, folder), *years)
+    return CT.citations_outside_years(coverage.matches(spark, folder), works.deduplicated(spark, folder, "lineage"), *years)
 
 
 def institution_citation_rates(spark: SparkSession, folder: str) -> DataFrame:
     """Data citations per institution in relation to its number of works."""
-    return CT.institution_citation_rates(coverage.publication_dois(spark, folder), works.deduplicated(spark, folder))
+    return CT.institution_citation_rates(coverage.publication_dois(spark, folder), works.deduplicated(spark, folder, "lineage"))
 
 
 def citations_export(spark: SparkSession, folder: str, institutions: Sequence[str] = ()) -> DataFrame:
     """The consolidated citation table for other tools; the command-line job writes it as CSV."""
-    found = works.deduplicated(spark, folder) if institutions else works.deduplicated_records(spark, folder)
+    found = works.deduplicated(spark, folder, *(["lineage"] if institutions else []))
     return CT.citations_export(
         coverage.publication_dois(spark, folder), found, coverage.corpus(spark, folder),
         resolve_doi_metadata(read_table(spark, folder, "registry_responses")),

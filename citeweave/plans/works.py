@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from citeweave.operators import works as W
 from citeweave.operators.mentions import value_counts
 from citeweave.plans import coverage
-from citeweave.plans.tables import read_table, read_table_in_order
+from citeweave.plans.tables import read_table, read_table_in_order, table_path
+from citeweave.stored import stored_table
 
 # The cohort of the institution reports, when not given: the two institutions
 # present in the most work lineages.
@@ -21,22 +22,23 @@ def raw_works(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "scholarly_works")
 
 
-def deduplicated(spark: SparkSession, folder: str) -> DataFrame:
-    """Deduplicated works with institution sets, funders and primary topic."""
-    return W.dedup_works(W.enriched_works(raw_works(spark, folder)))
-
-
-def deduplicated_records(spark: SparkSession, folder: str) -> DataFrame:
-    """Deduplicated works with their plain columns only, so the scan leaves out authorships, grants and topics."""
-    return W.dedup_works(W.flatten_works(raw_works(spark, folder)))
+def deduplicated(spark: SparkSession, folder: str, *details: str) -> DataFrame:
+    """Deduplicated works with their plain columns and the ``details`` asked for, such as ``lineage`` or ``funders``."""
+    return W.deduplicated_works(read_table_in_order(spark, folder, "scholarly_works"), details)
 
 
 def cohort(spark: SparkSession, folder: str,
            institutions: Mapping[str, str] | None = None) -> dict[str, str]:
-    """Labels mapped to institution URLs; derived from the works when not given."""
+    """Labels mapped to institution URLs; derived from the works when not given, and stored until they change."""
     if institutions:
         return dict(institutions)
-    return W.leading_institutions(W.work_institutions(raw_works(spark, folder)), DEFAULT_COHORT_SIZE)
+
+    def build() -> DataFrame:
+        found = W.leading_institutions(W.work_institutions(raw_works(spark, folder)), DEFAULT_COHORT_SIZE)
+        return spark.createDataFrame([(k, *item) for k, item in enumerate(found.items())], "place int, label string, url string")
+
+    stored = stored_table(spark, "cohort", [table_path(folder, "scholarly_works")], DEFAULT_COHORT_SIZE, build)
+    return {row.label: row.url for row in stored.orderBy("place").collect()}
 
 
 def ror_map(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,19 +106,19 @@ def entities_by_dois(spark: SparkSession, folder: str) -> DataFrame:
 def works_per_year(spark: SparkSession, folder: str,
                    institutions: Mapping[str, str] | None = None) -> DataFrame:
     """Deduplicated works per institution and publication year."""
-    return W.works_per_year(deduplicated(spark, folder), cohort(spark, folder, institutions))
+    return W.works_per_year(deduplicated(spark, folder, "lineage"), cohort(spark, folder, institutions))
 
 
 def work_type_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Work types among deduplicated works, largest first."""
-    return value_counts(deduplicated_records(spark, folder), "type")
+    return value_counts(deduplicated(spark, folder), "type")
 
 
 def topic_domain_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Primary-topic (domain, field) frequencies of the records of deduplicated works; a repeated record counts again."""
     topics = W.work_primary_topic(raw_works(spark, folder)).filter(
         F.col("topic_domain").isNotNull() & F.col("topic_field").isNotNull())
-    works = deduplicated_records(spark, folder).select("openalex_id", "file_name").join(topics, ["openalex_id", "file_name"])
+    works = deduplicated(spark, folder).select("openalex_id", "file_name").join(topics, ["openalex_id", "file_name"])
     return works.groupBy("topic_domain", "topic_field").agg(F.count(F.lit(1)).alias("n"))
 
 
@@ -130,7 +132,7 @@ def work_affiliation_flags(spark: SparkSession, folder: str,
     chosen = cohort(spark, folder, institutions)
     if institutions is None:
         chosen = dict(list(chosen.items())[:1])
-    flagged = W.flag_affiliations(deduplicated(spark, folder), chosen)
+    flagged = W.flag_affiliations(deduplicated(spark, folder, "lineage"), chosen)
     flags = [W.affiliation_flag(lb) for lb in chosen]
     if len(flags) == 1:
         return flagged.select("openalex_id", F.col(flags[0]).alias("affil_flag"))
@@ -141,7 +143,7 @@ def works_by_ids(spark: SparkSession, folder: str, ids: DataFrame | None = None)
     """All harvested records of the listed works; by default, of the works that the corpus names as publications."""
     if ids is None:
         published = coverage.corpus(spark, folder).select(F.col("publication").alias("doi"))
-        ids = deduplicated_records(spark, folder).join(published, on="doi", how="left_semi")
+        ids = deduplicated(spark, folder).join(published, on="doi", how="left_semi")
     return W.entities_by_ids(raw_works(spark, folder), ids)[0].select("id", "doi", "file_name")
 
 

@@ -53,3 +53,11 @@ def test_scan_reads_only_needed_columns(spark, small):
 def test_filters_reach_the_relation_scan(spark, small):
     plan = _plan(spark, small, graph, "relations_touching_datasets")
     assert "PushedFilters: [In(relType.name" in plan
+
+
+@pytest.mark.parametrize("name,absent", [
+    ("dedup_works", ["authorships", "grants", "topics", "datasets"]), ("works_per_year", ["grants", "topics", "datasets"]),
+    ("work_affiliation_flags", ["grants", "topics", "datasets"])])
+def test_work_jobs_read_only_the_nested_fields_they_need(spark, small, name, absent):
+    plan = _plan(spark, small, works, name)
+    assert not [field for field in absent if f"{field}:array" in plan]

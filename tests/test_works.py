@@ -1,6 +1,7 @@
 import pytest
 
 from citeweave.operators import works as W
+from citeweave.plans.tables import in_order
 from citeweave.sources.files import WORK_SCHEMA
 
 SCHEMA = WORK_SCHEMA + ", file_name string"
@@ -89,3 +90,11 @@ def test_flags_and_per_year(raw):
 def test_filter_snapshot(raw):
     kept = W.filter_snapshot(raw, ["https://x.org/I9"], (2019, 2021)).collect()
     assert [(r.id, r.file_name) for r in kept] == [("https://x.org/W1", "f1")]
+
+
+def test_details_are_those_of_the_chosen_record(spark, tmp_path):
+    """Two copies of a work that agree in all plain columns: the first stored one counts, with its own details."""
+    rows = [work("W1", grants=[("x",)]), work("W1", grants=[("y",)]), work("W1", grants=[("z",)], file_name="f2"), work("W2")]
+    spark.createDataFrame(rows, SCHEMA).coalesce(1).write.parquet(f"{tmp_path}/works")
+    found = W.deduplicated_works(in_order(spark.read.parquet(f"{tmp_path}/works")), ["funders"]).collect()
+    assert {row.openalex_id: row.funders for row in found} == {"W1": ["x"], "W2": []}
