@@ -4,8 +4,8 @@ Vertices are graph entities (publications, datasets, ...) with persistent
 identifiers; edges are typed relations between them.  The jobs reduce the
 edge list to citation-like edges touching a dataset, count edge types per
 directed entity pair, expand pairs to DOI pairs and flag those the citation
-corpus asserts.  Everything is equi-joins and aggregates, so each step is a
-shuffle on entity id, entity pair or DOI pair.
+corpus asserts.  Edges learn all they need of their ends first; every later
+step is an aggregate or an equi-join over those described edges.
 """
 
 from __future__ import annotations
@@ -120,27 +120,6 @@ def restrict_to_ids(table: DataFrame, ids: DataFrame, key: str = "openaire_id")
     return table.join(ids.select(F.col("openaire_id").alias(key)), on=key, how="left_semi")
 
 
-def relation_crosstab(edges: DataFrame,
-                      relation_types: Sequence[str] = ANALYSED_RELATION_TYPES) -> DataFrame:
-    """Edge counts per directed (source, target), one zero-filled column per type."""
-    counts = [F.count_if(F.col("relType_name") == t).alias(t) for t in relation_types]
-    return edges.groupBy("source", "target").agg(*counts)
-
-
-def attach_endpoint_types(pairs: DataFrame, types: DataFrame) -> DataFrame:
-    """Add ``source_type`` and ``target_type``; unknown ids give null."""
-    src = types.select(F.col("openaire_id").alias("source"), F.col("openaire_type").alias("source_type"))
-    dst = types.select(F.col("openaire_id").alias("target"), F.col("openaire_type").alias("target_type"))
-    return pairs.join(src, on="source", how="left").join(dst, on="target", how="left")
-
-
-def expand_to_dois(pairs: DataFrame, dois: DataFrame) -> DataFrame:
-    """Every (source DOI, target DOI) combination of each pair; none if an end has none."""
-    src = dois.select(F.col("openaire_id").alias("source"), F.col("doi").alias("doi_source"))
-    dst = dois.select(F.col("openaire_id").alias("target"), F.col("doi").alias("doi_target"))
-    return pairs.join(src, on="source", how="inner").join(dst, on="target", how="inner")
-
-
 def flag_in_corpus(relation_doi: DataFrame, doi_pairs: DataFrame) -> DataFrame:
     """Mark each DOI pair present in the corpus (exact text comparison)."""
     marks = doi_pairs.select("doi_source", "doi_target").distinct() \
@@ -173,39 +152,56 @@ def relation_type_counts(relation: DataFrame,
         F.count_if("in_corpus").alias("num_pairs_in_corpus"))
 
 
-def reconcile_edges(extracted: DataFrame, types: DataFrame, dois: DataFrame,
-                    doi_pairs: DataFrame) -> dict[str, DataFrame]:
-    """Reconcile extracted edges with entity types and DOIs and corpus DOI pairs.
+def entity_ends(entities: DataFrame) -> DataFrame:
+    """What edges need to know of their ends: (openaire_id, openaire_type, dois) of every kept entity."""
+    dois = F.transform(F.filter("pid", lambda p: p["scheme"] == "doi"), lambda p: p["value"])
+    return kept_entities(entities).select(F.col("id").alias("openaire_id"), F.col("type").alias("openaire_type"), dois.alias("dois"))
+
+
+def describe_edges(edges: DataFrame, ends: DataFrame) -> DataFrame:
+    """Edges with ``source_type``, ``source_dois``, ``target_type`` and ``target_dois``; null for unknown entities.
+
+    Entity ids are unique.  Both joins need the entities dealt by id, so Spark
+    reads and shuffles them once.
+    """
+    for end in ("source", "target"):
+        edges = edges.join(ends.select(F.col("openaire_id").alias(end), F.col("openaire_type").alias(f"{end}_type"),
+                                       F.col("dois").alias(f"{end}_dois")), on=end, how="left")
+    return edges
+
+
+def described_relations(relations: DataFrame, entities: DataFrame,
+                        relation_types: Sequence[str] = EXTRACTED_RELATION_TYPES) -> DataFrame:
+    """Described edges of the given types that have a dataset at either end: all that the graph jobs read."""
+    edges = _flat_edges(relations).filter(F.col("relType_name").isin(list(relation_types)))
+    return describe_edges(edges, entity_ends(entities)).filter("source_type = 'dataset' OR target_type = 'dataset'")
+
+
+def reconcile_described(described: DataFrame, doi_pairs: DataFrame) -> dict[str, DataFrame]:
+    """Reconcile described edges with the corpus's DOI pairs.
 
     Returns ``edges`` (analysed edges), ``provenance``, ``endpoints``,
-    ``types_used``, ``relation_doi`` and ``relation`` (the per-pair crosstab
-    with endpoint types and corpus flag).
+    ``relation_doi`` and ``relation`` (the per-pair crosstab with endpoint
+    types and corpus flag).  Most outputs read ``described`` once more, so it
+    should be a stored table.
     """
-    edges = flatten_relations(extracted)
-    provenance = relation_provenance(edges)
-    ends = endpoint_ids(edges)
-    types_used = restrict_to_ids(types, ends)
-    typed = attach_endpoint_types(relation_crosstab(edges), types)
-    pairs = typed.select("source", "target", "source_type", "target_type")
-    relation_doi = flag_in_corpus(expand_to_dois(pairs, dois), doi_pairs).select(
+    analysed = flatten_relations(described)
+    edges = analysed.select("source", "target", "relType_name", "provenance", "trust", "validated", "archive", "member", "line")
+    ends = ["source_type", "target_type", "source_dois", "target_dois"]
+    counts = [F.count_if(F.col("relType_name") == t).alias(t) for t in ANALYSED_RELATION_TYPES]
+    pairs = analysed.groupBy("source", "target").agg(*counts, *[F.first(end).alias(end) for end in ends])
+    combined = (pairs.select("source", "target", "source_type", "target_type", "target_dois", F.explode("source_dois").alias("doi_source"))
+                .withColumn("doi_target", F.explode("target_dois")))
+    relation_doi = flag_in_corpus(combined, doi_pairs).select(
         "source", "target", "source_type", "target_type", "doi_source", "doi_target", "in_corpus")
-    relation = rollup_in_corpus(typed, relation_doi).select(
+    relation = rollup_in_corpus(pairs, relation_doi).select(
         "source", "target", *ANALYSED_RELATION_TYPES, "source_type", "target_type", "in_corpus")
-    return {"edges": edges, "provenance": provenance, "endpoints": ends, "types_used": types_used,
+    return {"edges": edges, "provenance": relation_provenance(edges), "endpoints": endpoint_ids(edges),
             "relation_doi": relation_doi, "relation": relation}
 
 
-def graph_reconciliation(entities: DataFrame, relations: DataFrame,
-                         doi_pairs: DataFrame) -> dict[str, DataFrame]:
-    """All graph outputs from entity and relation tables and corpus DOI pairs.
-
-    Adds ``types``, ``dois``, ``datasets`` and ``extracted`` (edges touching
-    a dataset) to the outputs of ``reconcile_edges``.
-    """
-    types = entity_types(entities)
-    dois = entity_dois(entities)
-    datasets = ids_of_type(types, "dataset")
-    extracted = relations_touching(relations, datasets)
-    out = reconcile_edges(extracted, types, dois, doi_pairs)
-    out.update({"types": types, "dois": dois, "datasets": datasets, "extracted": extracted})
-    return out
+def reconcile_edges(extracted: DataFrame, types: DataFrame, dois: DataFrame,
+                    doi_pairs: DataFrame) -> dict[str, DataFrame]:
+    """``reconcile_described`` for edges and entity tables that were extracted apart."""
+    lists = dois.groupBy("openaire_id").agg(F.collect_list("doi").alias("dois"))
+    return reconcile_described(describe_edges(extracted, types.join(lists, on="openaire_id", how="left")), doi_pairs)

@@ -6,14 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from citeweave.operators import graph as G
 from citeweave.operators.corpus import corpus_doi_pairs
-from citeweave.plans.tables import read_table
+from citeweave.plans.tables import read_table, table_path
+from citeweave.stored import stored_table
+
+
+def described_relations(spark: SparkSession, folder: str) -> DataFrame:
+    """Dataset edges with the types and DOIs of their ends, stored for all graph jobs."""
+    return stored_table(
+        spark, "described-relations", [table_path(folder, "graph_entities"), table_path(folder, "graph_relations")], None,
+        lambda: G.described_relations(read_table(spark, folder, "graph_relations"), read_table(spark, folder, "graph_entities")))
 
 
 def reconciliation(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
-    entities = read_table(spark, folder, "graph_entities")
-    relations = read_table(spark, folder, "graph_relations")
     pairs = corpus_doi_pairs(read_table(spark, folder, "citation_assertions"))
-    return G.graph_reconciliation(entities, relations, pairs)
+    return G.reconcile_described(described_relations(spark, folder), pairs)
 
 
 def graph_entity_types(spark: SparkSession, folder: str) -> DataFrame:
@@ -33,7 +39,7 @@ def dataset_entity_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def relations_touching_datasets(spark: SparkSession, folder: str) -> DataFrame:
     """Citation-like edges with a dataset at either end."""
-    return reconciliation(spark, folder)["extracted"].select(
+    return described_relations(spark, folder).select(
         "source", "target", "relType_name", "provenance", "trust", "validated")
 
 
@@ -65,7 +71,7 @@ def graph_endpoint_ids(spark: SparkSession, folder: str) -> DataFrame:
 
 def graph_restrict_to_endpoints(spark: SparkSession, folder: str) -> DataFrame:
     """The entity type table cut down to analysed edge ends."""
-    return reconciliation(spark, folder)["types_used"]
+    return G.restrict_to_ids(graph_entity_types(spark, folder), graph_endpoint_ids(spark, folder))
 
 
 def graph_relation_type_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@ import pytest
 from builders import assertions, entities, relations
 from citeweave.operators import graph as G
 from citeweave.operators.corpus import corpus_doi_pairs
+from frames import normalized
 
 
 @pytest.fixture(scope="module")
@@ -14,7 +15,8 @@ def graph(spark):
                              ("d1", "IsCitedBy", "p1"), ("p1", "Cites", "d2"), ("p1", "IsSupplementedBy", "d3"),
                              ("p1", "Cites", "p2"), ("d1", "HasPart", "d2")])
     pairs = corpus_doi_pairs(assertions(spark, [("c1", "10.1/p", "10.2/a", "X"), ("c2", "10.1/p", "10.2/c", "X")]))
-    return G.graph_reconciliation(ents, rels, pairs)
+    described = G.described_relations(rels, ents)
+    return {"extracted": described, **G.reconcile_described(described, pairs)}
 
 
 def test_extraction_and_flattening_counts(graph):
@@ -69,3 +71,16 @@ def test_excluded_archives_and_doi_scheme(spark):
 def test_membership_test_is_an_equi_join(graph):
     plan = graph["extracted"]._jdf.queryExecution().executedPlan().toString()
     assert "NestedLoop" not in plan and "Cartesian" not in plan
+
+
+def test_tables_extracted_apart_give_the_same_result(spark, graph):
+    ents = entities(spark, [("p1", "publication", ["10.1/p"]), ("d1", "dataset", ["10.2/a", "10.2/b"]), ("d2", "dataset", [])])
+    rels = relations(spark, [("p1", "Cites", "d1"), ("p1", "References", "d2"), ("p1", "Cites", "gone")])
+    pairs = corpus_doi_pairs(assertions(spark, [("c1", "10.1/p", "10.2/b", "X")]))
+    types = G.entity_types(ents)
+    extracted = G.relations_touching(rels, G.ids_of_type(types))
+    apart = G.reconcile_edges(extracted, types, G.entity_dois(ents), pairs)
+    whole = G.reconcile_described(G.described_relations(rels, ents), pairs)
+    for name in whole:
+        assert normalized(apart[name].collect()) == normalized(whole[name].collect()), name
+    assert sum(row.in_corpus for row in apart["relation"].collect()) == 1

@@ -2,7 +2,9 @@
 
 import pytest
 
+from citeweave.operators.graph import described_relations
 from citeweave.plans import citations, coverage, graph, profiling, records, works
+from citeweave.plans.tables import read_table
 
 JOBS = {
     coverage: ["normalize_dois", "classify_identifiers", "corpus_doi_pairs", "mention_ingest", "mention_repository_conflicts", "clean_crosswalk",
@@ -51,10 +53,16 @@ def test_scan_reads_only_needed_columns(spark, small):
 
 
 def test_filters_reach_the_relation_scan(spark, small):
-    plan = _plan(spark, small, graph, "relations_touching_datasets")
+    tables = [read_table(spark, small, name) for name in ("graph_relations", "graph_entities")]
+    plan = described_relations(*tables)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters: [In(relType.name" in plan
 
 
+def test_graph_jobs_do_not_scan_the_entities_again(spark, small):
+    for name in ("graph_relation_crosstab", "graph_relation_doi", "graph_relation_type_counts"):
+        assert "graph_entities" not in _plan(spark, small, graph, name)
+
+
 @pytest.mark.parametrize("name,absent", [
     ("dedup_works", ["authorships", "grants", "topics", "datasets"]), ("works_per_year", ["grants", "topics", "datasets"]),
     ("work_affiliation_flags", ["grants", "topics", "datasets"])])
