@@ -2,8 +2,7 @@
 
 Set-valued columns (institutions, ROR ids, lineage, funders) are built with
 higher-order array functions inside each row, so they cost no shuffle.  The
-only per-element lookup (lineage id to ROR id) is an explode, an equi-join
-against the institution map and a regroup.
+only per-element lookup (lineage id to ROR id) runs once per distinct array.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 
 from citeweave.functions.identifiers import clean_doi, last_segment, strip_doi_url
 from citeweave.operators.dedup import keep_first, keep_last
+from citeweave.operators.skew import spread_left_join
 
 
 def empty_strings() -> Column:
@@ -166,24 +166,18 @@ def map_lineage_to_ror(works: DataFrame, ror_map: DataFrame,
                        keys: Sequence[str] = ("openalex_id", "file_name")) -> DataFrame:
     """Add ``lineage_ror``: element i is the ROR id of ``lineage[i]``, null if unknown.
 
-    Identical (keys, lineage) rows are looked up once and their multiplicity
-    restored afterwards, so the result has exactly one row per input row and
-    needs no synthetic row id.
+    Most works share their lineage with many others.  So each distinct array
+    gets a short code, is looked up once, element by element, and its result
+    goes back to the works by code; a work never meets its own elements.
     """
-    keys = list(keys)
-    group = keys + ["lineage"]
-    distinct_rows = works.groupBy(*group).agg(F.count(F.lit(1)).alias("__copies"))
-    exploded = distinct_rows.select(*group, "__copies",
-                                    F.posexplode_outer("lineage").alias("__pos", "__lid"))
-    lookup = ror_map.select(F.col("openalex_id").alias("__short"), F.col("ror_id").alias("__ror"))
-    joined = exploded.join(lookup, last_segment("__lid") == F.col("__short"), "left")
-    entry = F.when(F.col("__pos").isNotNull(), F.struct(F.col("__pos").alias("pos"), F.col("__ror").alias("ror")))
-    regrouped = joined.groupBy(*group, "__copies").agg(F.sort_array(F.collect_list(entry)).alias("__e"))
-    return regrouped.select(
-        *group,
-        F.transform("__e", lambda e: e["ror"]).alias("lineage_ror"),
-        F.explode(F.array_repeat(F.lit(0), F.col("__copies").cast("int"))).alias("__copy"),
-    ).drop("__copy")
+    coded = works.select(*keys, "lineage", F.when(F.size("lineage") > 0, F.unhex(F.sha2(F.to_json("lineage"), 256))).alias("__code"))
+    arrays = coded.filter(F.col("__code").isNotNull()).groupBy("__code").agg(F.first("lineage").alias("lineage"))
+    lookup = ror_map.select(F.col("openalex_id").alias("__short"), F.col("ror_id").alias("ror"))
+    elements = (arrays.select("__code", F.posexplode("lineage").alias("pos", "id"))
+                .join(lookup, last_segment("id") == F.col("__short"), "left"))
+    resolved = elements.groupBy("__code").agg(F.sort_array(F.collect_list(F.struct("pos", "ror"))).alias("found"))
+    return spread_left_join(coded, resolved, "__code").select(
+        *keys, "lineage", F.coalesce(F.transform("found", lambda e: e["ror"]), empty_strings()).alias("lineage_ror"))
 
 
 def affiliation_flag(label: str) -> str:

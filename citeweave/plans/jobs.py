@@ -9,6 +9,7 @@ executors, checkpoint folder) to the submitter.
 from __future__ import annotations
 
 import argparse
+import json
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
@@ -26,6 +27,7 @@ from citeweave.plans.tables import in_order
 from citeweave.session import build_session
 from citeweave.sources import files, sinks
 from citeweave.sources.tar import read_tar_jsonl
+from citeweave.stored import input_version
 from citeweave.streaming import mentions as S
 
 # Rows per output file for large tables.
@@ -129,10 +131,11 @@ def mention_coverage(spark, a):
      ("--years", {"nargs": 2, "type": int, "default": [2013, 2024]}),
      ("--output", req("folder of numbered parts")), ("--max-records", {"type": int, "default": WORKS_PER_PART}))
 def works_cohort(spark, a):
-    """Work records of an institution group and year range, appended as numbered parts."""
+    """Work records of an institution group and year range, appended as numbered parts; a rerun appends nothing twice."""
     works = files.read_jsonl(spark, a.snapshot, files.WORK_SCHEMA).drop("file_name")
     cohort = W.filter_snapshot(works, a.institutions, (a.years[0], a.years[1])).select(*W.HARVESTED_WORK_FIELDS)
-    sinks.append_numbered_jsonl_parts(cohort, a.output, a.max_records)
+    batch = json.dumps([sorted(a.institutions), a.years, input_version(spark, a.snapshot)])
+    sinks.append_numbered_jsonl_parts(cohort, a.output, a.max_records, batch)
 
 
 @job("entities-by-dois", ("--snapshot", req("work records (JSON lines)")), ("--corpus", req("corpus table")),

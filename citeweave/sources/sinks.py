@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+import json
 import re
 import uuid
 
@@ -66,25 +68,57 @@ def next_part_number(spark, folder: str) -> int:
     return max(used) + 1 if used else 0
 
 
-def append_numbered_jsonl_parts(df: DataFrame, folder: str, max_records: int) -> list[str]:
-    """Append gzipped JSON-lines parts numbered from the first unused number.
+def _move(fs, source, target) -> None:
+    if not fs.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
 
-    Parts already in ``folder`` are never rewritten, so a rerun after a stop
-    continues the numbering.  Spark writes into a staging folder made by this
-    call; its files are then renamed into place one by one and the staging
-    folder is removed.
+
+def _finish_batch(spark, folder: str, manifest: str) -> list[str]:
+    """Move the parts of a committed batch that are still in its staging folder; names of all its parts."""
+    jvm, fs, path = _hadoop_fs(spark, f"{folder}/{manifest}")
+    stream = fs.open(path)
+    try:
+        batch = json.loads(jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8"))
+    finally:
+        stream.close()
+    for staged, name in batch["parts"]:
+        source = jvm.org.apache.hadoop.fs.Path(f"{folder}/{batch['staging']}/{staged}")
+        if fs.exists(source):
+            _move(fs, source, jvm.org.apache.hadoop.fs.Path(f"{folder}/{name}"))
+    return [name for _, name in batch["parts"]]
+
+
+def append_numbered_jsonl_parts(df: DataFrame, folder: str, max_records: int, batch: str | None = None) -> list[str]:
+    """Append gzipped JSON-lines parts numbered from the first unused number, all of them or none.
+
+    Spark writes into a staging folder made by this call.  A manifest then
+    lists the staged files with their final names; writing it commits the
+    batch, and only then are the files moved into place.  A run that stops in
+    between leaves the rest to the next call, whatever that one appends.
+
+    ``batch`` names what is appended: a batch that is committed already is
+    not appended again, so a job may be rerun until it succeeds.  Without a
+    name every call appends.  Parts in place are never rewritten.
     """
-    spark = df.sparkSession
-    staging = f"{folder.rstrip('/')}/_staging-{uuid.uuid4().hex}"
-    write_jsonl(df, staging, max_rows=max_records, mode="errorifexists")
-    jvm, fs, _ = _hadoop_fs(spark, folder)
+    spark, folder = df.sparkSession, folder.rstrip("/")
+    jvm, fs, root = _hadoop_fs(spark, folder)
+    committed = {name: _finish_batch(spark, folder, name)
+                 for name in sorted(st.getPath().getName() for st in (fs.listStatus(root) if fs.exists(root) else []))
+                 if name.startswith("_batch-")}
+    manifest = f"_batch-{hashlib.sha256((batch or uuid.uuid4().hex).encode()).hexdigest()[:32]}"
+    if manifest in committed:
+        return committed[manifest]
+    staging = f"_staging-{uuid.uuid4().hex}"
+    write_jsonl(df, f"{folder}/{staging}", max_rows=max_records, mode="errorifexists")
+    staged = sorted(name for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(f"{folder}/{staging}"))
+                    if (name := st.getPath().getName()).startswith("part-"))
     start = next_part_number(spark, folder)
-    produced = sorted((st.getPath() for st in fs.listStatus(jvm.org.apache.hadoop.fs.Path(staging))
-                       if st.getPath().getName().startswith("part-")), key=lambda p: p.getName())
-    names = []
-    for i, src in enumerate(produced):
-        name = f"part-{start + i:05d}.json.gz"
-        fs.rename(src, jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/{name}"))
-        names.append(name)
-    fs.delete(jvm.org.apache.hadoop.fs.Path(staging), True)
+    parts = [(name, f"part-{start + i:05d}.json.gz") for i, name in enumerate(staged)]
+    draft = jvm.org.apache.hadoop.fs.Path(f"{folder}/{staging}/manifest")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(json.dumps({"batch": batch, "staging": staging, "parts": parts}).encode()))
+    stream.close()
+    _move(fs, draft, jvm.org.apache.hadoop.fs.Path(f"{folder}/{manifest}"))
+    names = _finish_batch(spark, folder, manifest)
+    fs.delete(jvm.org.apache.hadoop.fs.Path(f"{folder}/{staging}"), True)
     return names

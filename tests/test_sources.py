@@ -123,3 +123,29 @@ def test_numbered_parts_continue_after_restart(spark, scratch):
     assert all(open(f"{out}/{n}", "rb").read() == data for n, data in before.items())
     ids = sorted(r.id for r in files.read_jsonl(spark, out, "id bigint").collect())
     assert ids == list(range(8))
+
+
+@pytest.mark.parametrize("moves", range(5))
+def test_a_batch_is_whole_after_a_stop_at_any_move_and_a_rerun(spark, scratch, monkeypatch, moves):
+    """Move 0 is the manifest's, the commit itself; 1 to 3 are those of the parts."""
+    out, move, done = f"{scratch}/works", sinks._move, []
+    sinks.append_numbered_jsonl_parts(spark.range(100, 102).toDF("id").coalesce(1), out, 5, "older")
+
+    def stopping(fs, source, target):
+        if len(done) == moves:
+            raise KeyboardInterrupt
+        done.append(move(fs, source, target))
+
+    rows = spark.range(5).toDF("id").coalesce(1)
+    with monkeypatch.context() as patch:
+        patch.setattr(sinks, "_move", stopping)
+        if moves < 4:
+            with pytest.raises(KeyboardInterrupt):
+                sinks.append_numbered_jsonl_parts(rows, out, 2, "cohort")
+        else:
+            sinks.append_numbered_jsonl_parts(rows, out, 2, "cohort")
+    other = sinks.append_numbered_jsonl_parts(spark.range(50, 51).toDF("id").coalesce(1), out, 2)
+    names = [sinks.append_numbered_jsonl_parts(rows, out, 2, "cohort") for _ in range(2)]
+    assert names[0] == names[1] and len(names[0]) == 3 and not set(other) & set(names[0])
+    ids = sorted(r.id for r in files.read_jsonl(spark, out, "id bigint").collect())
+    assert ids == [0, 1, 2, 3, 4, 50, 100, 101]
