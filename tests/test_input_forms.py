@@ -1,5 +1,6 @@
 """Inputs in unusual but valid forms keep their rows, and broken ones are not lost in silence.  All rows are made up."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from citeweave.operators import citations, corpus, records
@@ -50,3 +51,14 @@ def test_tables_are_scanned_without_an_exchange(spark, medium):
     from citeweave.plans.tables import read_table
     plan = read_table(spark, medium, "text_mentions").select(F.upper("repository"))._jdf.queryExecution().executedPlan().toString()
     assert "Exchange" not in plan
+
+
+def test_mention_files_with_different_columns_and_without_a_header(spark, tmp_path):
+    (tmp_path / "geo.csv").write_text("geo,PMCID\nGSE1,PMC1\nGSE2,PMC2\n")
+    (tmp_path / "ena.csv").write_text("SOURCE,PMCID\nMED,PMC3\nSOURCE,PMCID\n")
+    rows = files.read_accession_csvs(spark, str(tmp_path)).select("repository", "accession_number", "PMCID", "EXTID", "SOURCE")
+    assert set(map(tuple, rows.collect())) == {("geo", "GSE1", "PMC1", None, None), ("geo", "GSE2", "PMC2", None, None),
+                                               ("ena", None, "PMC3", None, "MED"), ("ena", None, "PMCID", None, "SOURCE")}
+    (tmp_path / "pdb.csv").write_text("1ABC,PMC1,1,MED\n")
+    with pytest.raises(Exception, match="no header line in .*pdb.csv"):
+        files.read_accession_csvs(spark, str(tmp_path)).collect()
