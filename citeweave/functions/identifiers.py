@@ -50,10 +50,16 @@ def clean_doi(c: str | Column) -> Column:
     return F.when(raw.isNull() | (raw == "") | (matched == ""), F.lit(None).cast("string")).otherwise(trimmed)
 
 
-def doi_or_raw(c: str | Column, cleaned: Column | None = None) -> Column:
-    """The clean DOI when the value cleans, else the original text untouched."""
-    cleaned = clean_doi(c) if cleaned is None else cleaned
-    return F.coalesce(cleaned, _col(c))
+def required_doi(c: str | Column) -> Column:
+    """``clean_doi`` that fails the job, showing the value, where there is no DOI."""
+    shown = F.concat(F.lit("not a DOI: "), F.coalesce(F.to_json(F.struct(_col(c).alias("value"))), F.lit("null")))
+    return F.coalesce(clean_doi(c), F.raise_error(shown))
+
+
+def json_text(c: Column, key: str) -> Column:
+    """The value of ``key`` in the text of a JSON object; null if it is missing, empty or no text."""
+    value = F.try_variant_get(F.try_parse_json(c), f"$.{key}", "variant")
+    return F.when(F.schema_of_variant(value) == "STRING", F.nullif(F.try_variant_get(value, "$", "string"), F.lit("")))
 
 
 def last_segment(c: str | Column, sep: str = "/") -> Column:

@@ -171,3 +171,15 @@ def repository_distinct_counts(corpus: DataFrame) -> DataFrame:
     publications = distinct("publication", "publication").withColumnRenamed("repository", "__repository").drop("n")
     return (distinct("dataset", "dataset").join(publications, F.col("repository").eqNullSafe(F.col("__repository")))
             .drop("__repository"))
+
+
+def citing_doi_worklist(corpus: DataFrame, repository: str) -> DataFrame:
+    """Distinct DOIs of the publications that cite one repository's data."""
+    return (select_repository(corpus, "repository", repository).filter("publication_is_doi")
+            .select(F.col("publication").alias("doi")).distinct())
+
+
+def accession_kind_citations(corpus: DataFrame, repository: str, prefix: str) -> DataFrame:
+    """One repository's assertions of accessions that begin with ``prefix``, which tells the kind of record."""
+    rows = select_repository(corpus, "repository", repository).filter(~F.col("dataset_is_doi") & F.col("dataset").startswith(prefix))
+    return rows.select("id", "publication", "dataset")

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from citeweave.functions.identifiers import clean_doi
 from citeweave.operators.components import connected_components
 from citeweave.operators.graph import ANALYSED_RELATION_TYPES, entity_dois
+from citeweave.session import materialize
 
 
 def article_identity_clusters(crosswalk: DataFrame, works: DataFrame) -> DataFrame:
@@ -68,3 +69,29 @@ def citation_source_agreement(assertions: DataFrame, mention_dois: DataFrame, en
         marked = links.dropna().distinct().select("publication", "dataset", *[F.lit(n == name).alias(f"in_{n}") for n in names])
         held = marked if held is None else held.union(marked)
     return held.groupBy("publication", "dataset").agg(*[F.max(f"in_{n}").alias(f"in_{n}") for n in names])
+
+
+def dataset_reuse_ranking(assertions: DataFrame, mentions: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Datasets ranked by the number of articles that cite them, over the corpus and the text-mined mentions.
+
+    ``clusters`` tells which identifiers name one article.  Equal numbers share
+    a rank.  Ranks come from the few distinct numbers, so the datasets are
+    never sorted as a whole.
+    """
+    clean = clean_doi("publication")
+    named = F.when(clean.isNotNull(), F.concat(F.lit("doi:"), clean)).when(
+        (F.col("publication") != "") & (F.lower("publication") != "none"), F.concat(F.lit("pmcid:"), F.col("publication")))
+    cited = assertions.select(_dataset_key("dataset").alias("dataset"), named.alias("node"), F.lit(True).alias("in_corpus")).union(
+        mentions.select(_dataset_key("accession_number"),
+                        F.when((F.col("PMCID") != "") & (F.lower("PMCID") != "none"), F.concat(F.lit("pmcid:"), F.col("PMCID"))), F.lit(False)))
+    cited = cited.dropna().groupBy("dataset", "node").agg(F.max("in_corpus").alias("in_corpus"), F.min("in_corpus").alias("only_corpus"))
+    nodes = clusters.select(F.concat("id_type", F.lit(":"), "value").alias("node"), "article_id")
+    articles = (cited.join(nodes, on="node", how="left").groupBy("dataset", F.coalesce("article_id", "node").alias("article"))
+                .agg(F.max("in_corpus").alias("in_corpus"), F.min("only_corpus").alias("only_corpus")))
+    counted = materialize(articles.groupBy("dataset").agg(
+        F.count(F.lit(1)).alias("num_articles"), F.count_if("in_corpus").alias("num_in_corpus"),
+        F.count_if(~F.col("only_corpus")).alias("num_in_mentions")), "dataset-articles")
+    levels = counted.groupBy("num_articles").agg(F.count(F.lit(1)).alias("datasets"))
+    above = F.sum("datasets").over(Window.orderBy(F.desc("num_articles")).rowsBetween(Window.unboundedPreceding, -1))
+    ranks = levels.select("num_articles", (F.coalesce(above, F.lit(0)) + 1).alias("rank"))
+    return counted.join(ranks, on="num_articles").select("dataset", "num_articles", "num_in_corpus", "num_in_mentions", "rank")

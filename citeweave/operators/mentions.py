@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from citeweave.functions.identifiers import clean_doi, null_if_token
+from citeweave.functions.identifiers import clean_doi, null_if_token, required_doi
 from citeweave.operators.corpus import corpus_match_keys, corpus_publication_dois
 from citeweave.operators.dedup import keep_first
 
@@ -70,9 +70,11 @@ def repository_conflicts(mentions: DataFrame) -> DataFrame:
             .filter(F.col("n_repositories") > 1))
 
 
-def normalize_dois(df: DataFrame, col: str = "DOI", out: str = "doi_clean") -> DataFrame:
-    """Add the canonical DOI of ``col`` (null when it is not a DOI)."""
-    return df.withColumn(out, clean_doi(col))
+def normalize_dois(df: DataFrame, col: str = "DOI", out: str = "doi_clean", on_error: str = "null") -> DataFrame:
+    """Add the canonical DOI of ``col``: null when it is not a DOI or, with ``on_error="raise"``, a failed job."""
+    if on_error not in ("null", "raise"):
+        raise ValueError(f"on_error must be null or raise, not {on_error!r}")
+    return df.withColumn(out, required_doi(col) if on_error == "raise" else clean_doi(col))
 
 
 def clean_crosswalk(raw: DataFrame) -> DataFrame:
@@ -172,3 +174,22 @@ def value_counts(df: DataFrame, col: str, dropna: bool = True, name: str = "n")
     rows = df.filter(F.col(col).isNotNull()) if dropna else df
     return (rows.groupBy(col).agg(F.count(F.lit(1)).alias(name))
             .orderBy(F.col(name).desc(), F.col(col).asc_nulls_last()))
+
+
+def repository_co_citations(mentions: DataFrame) -> DataFrame:
+    """Pairs of repositories that articles mention together, with the articles that mention both or either.
+
+    Articles are first counted per set of repositories.  There are few
+    different sets, and only these are expanded to pairs.
+    """
+    sets = (mentions.filter(F.col("repository_europepmc").isNotNull()).groupBy("PMCID")
+            .agg(F.array_sort(F.collect_set("repository_europepmc")).alias("names"))
+            .groupBy("names").agg(F.count(F.lit(1)).alias("n")))
+    single = sets.select(F.explode("names").alias("name"), "n").groupBy("name").agg(F.sum("n").alias("total"))
+    pairs = (sets.select("names", "n", F.explode("names").alias("repository_a"))
+             .select("repository_a", "n", F.explode("names").alias("repository_b")).filter("repository_a < repository_b")
+             .groupBy("repository_a", "repository_b").agg(F.sum("n").alias("num_both")))
+    for end in "ab":
+        pairs = pairs.join(single.select(F.col("name").alias(f"repository_{end}"), F.col("total").alias(f"total_{end}")), f"repository_{end}")
+    return pairs.withColumn("num_either", F.expr("total_a + total_b - num_both")).select(
+        "repository_a", "repository_b", "num_both", "num_either", (F.col("num_both") / F.col("num_either")).alias("similarity"))

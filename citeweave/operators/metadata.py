@@ -96,6 +96,22 @@ def resolve_doi_metadata(responses: DataFrame) -> DataFrame:
     return first.unionByName(second).select(*METADATA_COLUMNS)
 
 
+def registry_affiliations(responses: DataFrame) -> DataFrame:
+    """(doi, affiliation) of every creator or author in the answers that ``resolve_doi_metadata`` uses, as text or JSON text."""
+    answered = responses.filter("status = 200")
+    missing = responses.filter("registry = 'datacite' AND status = 404").select("doi").distinct()
+
+    def named(answers: DataFrame, schema: str, people: str) -> DataFrame:
+        found = F.from_json("body", schema).getField(people.split(".")[0])
+        for part in people.split(".")[1:]:
+            found = found.getField(part)
+        return answers.select("doi", F.explode(found).alias("person")).select("doi", F.explode("person.affiliation").alias("affiliation"))
+
+    first = named(answered.filter("registry = 'datacite'"), DATACITE_BODY_SCHEMA, "data.attributes.creators")
+    second = named(answered.filter("registry = 'crossref'").join(missing, on="doi", how="left_semi"), CROSSREF_BODY_SCHEMA, "message.author")
+    return first.union(second)
+
+
 def repository_subjects(sheet: DataFrame, aliases: Mapping[str, str] = REPOSITORY_ALIASES,
                         check_unique: bool = True) -> DataFrame:
     """Subject list per repository abbreviation from the curated sheet.

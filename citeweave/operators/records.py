@@ -41,8 +41,11 @@ def parse_record_lines(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.from_json("line", RECORD_SCHEMA,
                     {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_corrupt_record"}).alias("j"),
         F.json_object_keys("line").isNotNull().alias("__is_object"))
-    # More text after the object would be dropped by the parser; in brackets it is an error or a second element.
-    alone = F.coalesce(F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1, F.lit(False))
+    # More text after the object would be dropped by the parser.  Inside brackets and inside braces it is an error or a
+    # second element; only one of the two can be closed too early.
+    element = F.json_array_length(F.concat(F.lit("["), "line", F.lit("]"))) == 1
+    value = F.size(F.json_object_keys(F.concat(F.lit('{"":'), "line", F.lit("}")))) == 1
+    alone = F.coalesce(element & value, F.lit(False))
     ok = alone & F.col("__is_object") & F.col("j").isNotNull() & F.col("j._corrupt_record").isNull()
     records = parsed.filter(ok).select(
         F.col("j.acc_no").alias("acc_no"), F.col("j.api_response").alias("api_response"),

@@ -248,3 +248,16 @@ def entities_by_ids(raw: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFram
     wanted = ids.select(last_segment("openalex_id").alias("__id")).filter(F.col("__id").isNotNull()).distinct()
     found_rows = raw.withColumn("__id", last_segment("id")).join(wanted, on="__id", how="left_semi")
     return found_rows.drop("__id"), found_rows.select(F.col("__id").alias("openalex_id")).distinct()
+
+
+INSTITUTION_FIELDS = ["id", "ror", "display_name", "country_code", "type", "lineage"]
+
+
+def institution_groups(institutions: DataFrame, urls: Sequence[str] | None = None,
+                       fields: Sequence[str] = INSTITUTION_FIELDS) -> DataFrame:
+    """``group_id`` and the chosen fields of each institution in each group; a group is a URL and all that have it in their lineage.
+
+    ``urls`` chooses groups; by default there is one for every URL of a lineage.
+    """
+    groups = institutions.select(F.explode(F.array_distinct("lineage")).alias("group_id"), *fields).filter("group_id IS NOT NULL")
+    return groups if urls is None else groups.filter(F.col("group_id").isin(list(urls)))

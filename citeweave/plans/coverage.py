@@ -187,3 +187,18 @@ def corpus_source_counts(spark: SparkSession, folder: str) -> DataFrame:
 def repository_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct cited datasets and citing publications per corpus repository."""
     return C.repository_distinct_counts(corpus(spark, folder))
+
+
+def citing_doi_worklist(spark: SparkSession, folder: str, repository: str = DEFAULT_REPOSITORY) -> DataFrame:
+    """DOIs of the publications that cite one repository's data, whose work records are to be harvested."""
+    return C.citing_doi_worklist(corpus(spark, folder), repository)
+
+
+def accession_kind_citations(spark: SparkSession, folder: str, repository: str = DEFAULT_REPOSITORY, prefix: str = "GSE") -> DataFrame:
+    """One repository's citations of one kind of record, told by the accession's prefix."""
+    return C.accession_kind_citations(corpus(spark, folder), repository, prefix)
+
+
+def repository_co_citations(spark: SparkSession, folder: str) -> DataFrame:
+    """Repositories whose datasets are mentioned by the same articles."""
+    return M.repository_co_citations(mention_ingest(spark, folder))

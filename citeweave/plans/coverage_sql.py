@@ -212,3 +212,18 @@ SELECT repository, count(*) AS n, count(DISTINCT dataset) AS num_datasets,
        count(DISTINCT publication) AS num_publications,
        count(DISTINCT publication) FILTER (WHERE publication_is_doi) AS num_publication_dois
 FROM corpus GROUP BY repository"""
+
+CITING_DOI_WORKLIST_SQL = f"""WITH {CORPUS_CTES.strip()}
+SELECT DISTINCT publication AS doi FROM corpus WHERE lower(repository) = 'gene expression omnibus' AND publication_is_doi"""
+
+ACCESSION_KIND_SQL = f"""WITH {CORPUS_CTES.strip()}
+SELECT id, publication, dataset FROM corpus
+WHERE lower(repository) = 'gene expression omnibus' AND NOT dataset_is_doi AND starts_with(dataset, 'GSE')"""
+
+CO_CITATIONS_SQL = f"""WITH {MENTION_CTES.strip()},
+held AS (SELECT DISTINCT PMCID, repository_europepmc AS name FROM mentions WHERE repository_europepmc IS NOT NULL),
+totals AS (SELECT name, count(*) AS n FROM held GROUP BY name),
+pairs AS (SELECT a.name AS repository_a, b.name AS repository_b, count(*) AS num_both
+          FROM held a JOIN held b ON a.PMCID = b.PMCID AND a.name < b.name GROUP BY ALL)
+SELECT p.*, a.n + b.n - num_both AS num_either, num_both / (a.n + b.n - num_both) AS similarity
+FROM pairs p JOIN totals a ON a.name = repository_a JOIN totals b ON b.name = repository_b"""

@@ -16,6 +16,7 @@ from pyspark.sql import SparkSession
 
 from citeweave.operators import citations as CT
 from citeweave.operators import corpus as C
+from citeweave.operators import doi_quality as Q
 from citeweave.operators import graph as G
 from citeweave.operators import mentions as M
 from citeweave.operators import metadata as MD
@@ -23,6 +24,7 @@ from citeweave.operators import profiling as PR
 from citeweave.operators import records as R
 from citeweave.operators import works as W
 from citeweave.operators.dedup import assert_unique
+from citeweave.plans.linkage import doi_sources
 from citeweave.plans.tables import in_order
 from citeweave.session import build_session
 from citeweave.sources import files, sinks
@@ -258,6 +260,34 @@ def institutions_extract(spark, a):
     sinks.write_jsonl(rows.drop("__file", "__row"), a.output)
 
 
+@job("institution-groups", ("--snapshot", req("institutions table (Parquet)")), ("--output", req("JSON-lines folder")),
+     ("--groups", {"nargs": "*", "help": "institution URLs; every URL of a lineage if none are given"}),
+     ("--fields", {"nargs": "+", "default": W.INSTITUTION_FIELDS}))
+def institution_groups(spark, a):
+    """Chosen fields of institutions and all their sub-units, as gzipped JSON lines."""
+    groups = W.institution_groups(spark.read.parquet(a.snapshot), a.groups or None, a.fields)
+    sinks.write_jsonl(groups.select(*a.fields), a.output)
+
+
+@job("citing-dois", ("--corpus", req("corpus table")), ("--output", req("text folder")),
+     ("--repository", {"default": "Gene Expression Omnibus"}))
+def citing_dois(spark, a):
+    """DOIs of the publications that cite one repository's data, one per line."""
+    sinks.write_id_list(C.citing_doi_worklist(spark.read.parquet(a.corpus), a.repository), "doi", a.output)
+
+
+@job("doi-quality", ("--tables", req("folder of landed tables")), ("--output", req("output folder (report/ and invalid/)")),
+     ("--strict", {"action": "store_true", "help": "fail on the first missing or invalid DOI, and show it"}))
+def doi_quality(spark, a):
+    """How well the DOIs of every source can be linked, and the values that are none, as CSV."""
+    sources = doi_sources(spark, a.tables)
+    if a.strict:
+        for table in sources.values():
+            M.normalize_dois(table, table.columns[0], on_error="raise").write.format("noop").mode("overwrite").save()
+    sinks.write_csv_report(Q.doi_quality_report(sources), f"{a.output}/report")
+    sinks.write_csv_report(Q.invalid_dois(sources), f"{a.output}/invalid")
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = argparse.ArgumentParser(prog="citeweave", description=__doc__.splitlines()[0])
     commands = parser.add_subparsers(dest="job", required=True)

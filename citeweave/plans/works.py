@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -150,3 +150,9 @@ def works_by_ids(spark: SparkSession, folder: str, ids: DataFrame | None = None)
 def institutions_extract(spark: SparkSession, folder: str) -> DataFrame:
     """The institutions snapshot as stored; the command-line job writes it in table order."""
     return read_table(spark, folder, "institutions")
+
+
+def institution_group_extract(spark: SparkSession, folder: str, urls: Sequence[str] | None = None,
+                              fields: Sequence[str] = W.INSTITUTION_FIELDS) -> DataFrame:
+    """Chosen fields of institutions with all their sub-units, to set up a cohort."""
+    return W.institution_groups(read_table(spark, folder, "institutions"), urls, fields)

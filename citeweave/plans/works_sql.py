@@ -101,3 +101,7 @@ SELECT id, doi, file_name FROM scholarly_works WHERE {_last_segment('id')} IN (
   SELECT openalex_id FROM dedup WHERE doi IN (SELECT publication FROM corpus))"""
 
 INSTITUTIONS_SQL = "SELECT * FROM institutions"
+
+INSTITUTION_GROUPS_SQL = """
+SELECT * FROM (SELECT unnest(list_distinct(lineage)) AS group_id, id, ror, display_name, country_code, type, lineage FROM institutions)
+WHERE group_id IS NOT NULL"""

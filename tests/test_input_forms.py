@@ -18,11 +18,11 @@ def test_iso_times_with_optional_parts(spark):
 
 def test_text_after_a_record_rejects_the_line(spark):
     good = '{"acc_no": "G1", "api_response": "!a = b"}'
-    lines = [good, good + " junk", good + good, f"{good}, {good}", "[1]", good[:-3]]
+    lines = [good, good + " junk", good + good, f"{good}, {good}", "[1]", good[:-3], good + "]", f"{good}] {good}", good + "}", f'{good}}}, "a": {{}}']
     table = spark.createDataFrame([("f", k, line) for k, line in enumerate(lines)], "file_name string, line_no long, line string")
     parsed, rejected = records.parse_record_lines(table)
     assert [r.line_no for r in parsed.collect()] == [0]
-    assert sorted(r.line_no for r in rejected.collect()) == [1, 2, 3, 4, 5]
+    assert sorted(r.line_no for r in rejected.collect()) == list(range(1, 10))
 
 
 def test_mention_files_are_read_by_header(spark, tmp_path):
