@@ -8,6 +8,10 @@ either their values are the item's own, or each value of the item was replaced
 by the same other value throughout.  One consistent occurrence is enough, so a
 worksheet with several versions of an item leaks it.
 
+An item with fewer than ``WINDOW`` plain words, such as "Paris" or "12 + 7 = 19",
+would match any name or numbers as a template.  Its words are compared as they
+are, in windows of up to ``WINDOW`` - 1.
+
 Documents are read once and not shuffled.  A bitmap of fixed size, built from
 the benchmark's windows, keeps the windows that cannot match out of the join.
 """
@@ -93,19 +97,25 @@ def template_words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, n
 
 def _windows(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray | None, names: list[str],
              sizes: list[int]) -> Iterator[pa.RecordBatch]:
-    """(row id, window hash, place, slot value of its first word, words) of windows that the bitmap lets pass."""
+    """(row id, window hash, place, slot value of its first word, words) of windows that the bitmap lets pass.
+
+    Windows of ``WINDOW`` words are templates, shorter ones hold the words themselves.
+    """
     for batch in batches:
         ids = batch.column(0)
         for first, data, offsets in text_slices(batch.column(1)):
             hashes, slots, bounds = template_words(data, offsets)
             counts = np.diff(bounds)
             row = np.repeat(np.arange(len(counts)), counts)
+            literal = np.where(slots > 0, slots, hashes)
+            few = np.bincount(row, slots == 0, len(counts)) < WINDOW
+            own_size = np.where(few, np.minimum(counts, WINDOW - 1), WINDOW)
             for size in sizes:
-                grams = word_grams(hashes, size) if len(hashes) >= size else hashes[:0]
+                grams = word_grams(hashes if size == WINDOW else literal, size) if len(hashes) >= size else hashes[:0]
                 place = np.arange(len(grams))
                 keep = place + size <= bounds[1:][row[:len(grams)]]
-                if bitmap is None:  # an item shorter than the window is one window of its own length
-                    keep &= (counts[row[:len(grams)]] == size) | (size == WINDOW)
+                if bitmap is None:
+                    keep &= own_size[row[:len(grams)]] == size
                 else:
                     bit = grams >> np.uint64(64 - BITMAP_BITS)
                     keep &= (bitmap[bit >> np.uint64(6)] >> (bit & np.uint64(63))) & np.uint64(1) == 1
@@ -113,7 +123,7 @@ def _windows(batches: Iterator[pa.RecordBatch], bitmap: np.ndarray | None, names
                 owner = row[place]
                 yield pa.RecordBatch.from_arrays(
                     [ids.take(pa.array(first + owner)), pa.array(grams[place].view(np.int64)),
-                     pa.array(place - bounds[owner]), pa.array(slots[place].view(np.int64)),
+                     pa.array(place - bounds[owner]), pa.array(slots[place].view(np.int64) * (size == WINDOW)),
                      pa.array(np.full(len(place), size, np.int32))], names=names)
 
 

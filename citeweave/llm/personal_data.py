@@ -28,10 +28,12 @@ WINDOW, STRIDE = 64, 32
 HIDDEN = 16
 FIT_DOCUMENTS = 3_000
 FIT_WINDOWS = 2_048
+TEXT_WINDOWS = 8
 
 _SYMBOLS = "@.+-() ,:/=_%\"#\n'"
 CLASSES = len(_SYMBOLS) + 5  # then padding, digit, lower case, upper case, any other character
 _LOCAL = frozenset("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-")
+_DIGITS = frozenset("0123456789")
 _DOMAIN = re.compile(r"[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 # A match never starts inside a run of digits: what follows the run decides for all of it.
 _IP = re.compile(r"(?<![0-9])[0-9]++(\.[0-9]++){3}")
@@ -87,8 +89,13 @@ def text_windows(text: str) -> tuple[np.ndarray, np.ndarray]:
     classes = character_classes(text)
     hints = np.flatnonzero((classes == CLASSES - 4) | (classes == 0))
     starts = np.unique(np.concatenate([hints // STRIDE, hints // STRIDE - 1])) * STRIDE
+    return starts, classes_at(classes, starts)
+
+
+def classes_at(classes: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """The window of character classes at each start, padded beyond the text."""
     padded = np.concatenate([np.full(STRIDE, PADDING), classes, np.full(WINDOW + STRIDE, PADDING)]).astype(np.int8)
-    return starts, padded[starts[:, None] + STRIDE + np.arange(WINDOW)]
+    return padded[starts[:, None] + STRIDE + np.arange(WINDOW)]
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -213,6 +220,45 @@ def _plausible(kind: str, found: str) -> bool:
     return 8 <= digits <= 15 and not re.search(r"[^\W\d_]", found)
 
 
+def _whole(kind: str, text: str, start: int, end: int) -> tuple[int, int]:
+    """A tagged stretch grown to the whole address or number, of which the rest would stay in the text."""
+    inner = _DIGITS
+    at = text.find("@", start, end) if kind == "email" else -1
+    if at >= 0:
+        inner, gap = _LOCAL, int(text[at - 1:at] == text[at + 1:at + 2] == " ")  # a blank on both sides or none
+        start, end = max(at - gap, 0), max(end, at + 1 + gap)
+    while 0 < start and text[start - 1] in inner:
+        start -= 1
+    while end < len(text) and text[end] in inner:
+        end += 1
+    return start, start + len(text[start:end].rstrip(".-"))
+
+
+def text_tags(tagger: dict, texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
+    """(starts, tags) of the windows of each text that hold a digit or an at sign, and of all that their spans reach into.
+
+    Only a window's middle half counts.  Where a span touches the edge of what
+    is decoded, the next window is decoded too, until no span touches an edge.
+    """
+    quarter = (WINDOW - STRIDE) // 2
+    known: list[dict[int, np.ndarray]] = [{} for _ in texts]
+    pending = dict(enumerate(map(text_windows, texts)))
+    while pending:
+        x = np.concatenate([windows for _, windows in pending.values()])
+        tags = iter(np.concatenate([best_tags(tagger, x[k:k + 2048]) for k in range(0, len(x), 2048)]) if len(x) else [])
+        following = {}
+        for k, (starts, _) in pending.items():
+            fresh = {int(start): next(tags) for start in starts}
+            known[k] |= fresh
+            touched = {start + side for start, row in fresh.items()
+                       for side, edge in ((-STRIDE, quarter), (STRIDE, quarter + STRIDE - 1)) if row[edge]}
+            more = sorted(start for start in touched if start not in known[k] and -STRIDE <= start < len(texts[k]))
+            if more:
+                following[k] = np.array(more), classes_at(character_classes(texts[k]), np.array(more))
+        pending = following
+    return [(np.array(sorted(found), np.int64), np.array([found[start] for start in sorted(found)], np.int8)) for found in known]
+
+
 def tagged_spans(text: str, starts: np.ndarray, tags: np.ndarray) -> list[Span]:
     """Spans of a whole text from the tags of its windows; each character follows the window it is most central in."""
     spans: list[Span] = []
@@ -239,6 +285,7 @@ def tagged_spans(text: str, starts: np.ndarray, tags: np.ndarray) -> list[Span]:
         found = text[start:end]
         start += len(found) - len(found.lstrip(" \n\t,;:"))
         end -= len(found) - len(found.rstrip(" \n\t,;:.-"))
+        start, end = _whole(kind_name, text, start, end)
         if end > start and _plausible(kind_name, text[start:end]):
             trimmed.append((kind_name, start, end))
     return trimmed
@@ -253,17 +300,11 @@ def all_spans(texts: list[str], tagger: dict | None) -> list[list[tuple[str, int
     result = [[(*span, True) for span in spans] for spans in found]
     if tagger is not None:
         rows = [k for k, text in enumerate(texts) if _HINT.search(text)]
-        windows = [text_windows(texts[k]) for k in rows]
-        if rows:
-            x = np.concatenate([w for _, w in windows])
-            tags = np.concatenate([best_tags(tagger, x[k:k + 2048]) for k in range(0, len(x), 2048)])
-            place = 0
-            for k, (starts, w) in zip(rows, windows, strict=True):
-                taken = [(s, e) for _, s, e in found[k]]
-                for kind, start, end in tagged_spans(texts[k], starts, tags[place:place + len(w)]):
-                    if all(end <= s or start >= e for s, e in taken):
-                        result[k].append((kind, start, end, False))
-                place += len(w)
+        for k, (starts, tags) in zip(rows, text_tags(tagger, [texts[k] for k in rows]), strict=True):
+            taken = [(s, e) for _, s, e in found[k]]
+            for kind, start, end in tagged_spans(texts[k], starts, tags):
+                if all(end <= s or start >= e for s, e in taken):
+                    result[k].append((kind, start, end, False))
     for spans in result:
         spans.sort(key=lambda span: (KINDS.index(span[0]), *span[1:]))
     return result
@@ -296,6 +337,8 @@ def _rewritten(text: str, spans: list[Span], rng: np.random.Generator) -> tuple[
 def fit_personal_data(documents: DataFrame) -> dict | None:
     """The tagger, trained on spans of the patterns in a bounded sample of texts; None if they hold none.
 
+    Each text gives at most ``TEXT_WINDOWS`` windows, drawn from all of it, half
+    of them from those with a span; the tagger learns from ``FIT_WINDOWS`` in all.
     The number of texts sets how many enter the draw, about twice
     ``FIT_DOCUMENTS``, so the task that takes the sample reads no more of a
     larger table.  Copies of a text are drawn one by one.
@@ -322,7 +365,10 @@ def _training_windows(batches):
                 tags[start + STRIDE:end + STRIDE] = KINDS.index(kind) + 1
             starts, x = text_windows(text)
             if len(starts):
-                rows.append((x[:8].tobytes(), tags[starts[:8, None] + STRIDE + np.arange(WINDOW)].tobytes()))
+                own = tags[starts[:, None] + STRIDE + np.arange(WINDOW)]
+                drawn = np.lexsort((rng.random(len(own)), ~own.any(1)))
+                drawn = np.unique(np.concatenate([drawn[:TEXT_WINDOWS // 2], rng.permutation(len(own))[:TEXT_WINDOWS // 2]]))
+                rows.append((x[drawn].tobytes(), own[drawn].tobytes()))
         yield pa.RecordBatch.from_arrays([pa.array([r[k] for r in rows], pa.binary()) for k in range(2)],
                                          names=["windows", "tags"])
 

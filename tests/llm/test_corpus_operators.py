@@ -171,6 +171,15 @@ def test_benchmark_leaks_with_changed_sentence_openers_and_number_forms(spark):
     assert {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(docs, bench).collect()} == {(0, 0), (1, 1)}
 
 
+def test_benchmark_items_with_few_plain_words_match_only_themselves(spark):
+    items = ["Paris", "42", "12 + 7 = 19", "3 5 7 11 13 17 19 and 23", "What is Rome?"]
+    texts = ["She met Tom in the park at 7, 8, 9.", "1 2 3 4 5 6 7 and 8", "What is Oslo?", "so paris it is", "in 42 days", "now 12 + 7 = 19",
+             "3, 5, 7, 11, 13, 17, 19 and 23", "what is Rome"]
+    bench = spark.createDataFrame(list(enumerate(items)), "item_id int, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.benchmark_leaks(table(spark, texts), bench).collect()}
+    assert found == {(3, 0), (4, 1), (5, 2), (6, 3), (7, 4)}
+
+
 PATTERNS = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
             "card": r"[0-9]([\x20-]?[0-9])+", "phone": r"\+[0-9][\x20().0-9-]+[0-9]"}
 
@@ -207,6 +216,25 @@ def test_the_tagger_adds_irregular_forms_and_masking_covers_them(spark):
     assert all("version" in row.masked for row in masked)
 
 
+@pytest.mark.parametrize("found, whole", [("@ mail.", "christopher.anderson @ mail.org"), ("anderson @ mail.org", "christopher.anderson @ mail.org"),
+                                          ("son@ma", "christopher.anderson@mail.org")])
+def test_a_tagged_part_grows_to_the_whole_address(found, whole):
+    text = f"to {whole}. and more"
+    start = text.index(found)
+    start, end = personal_data._whole("email", text, start, start + len(found))
+    assert text[start:end] == whole
+
+
+def test_windows_are_decoded_until_no_span_touches_an_edge(monkeypatch):
+    """A stand-in for the tagger marks every letter and digit, so one long word is one span."""
+    monkeypatch.setattr(personal_data, "best_tags", lambda _, x: ((x >= personal_data.CLASSES - 4) & (x < personal_data.CLASSES - 1)).astype(np.int8))
+    for before, after in itertools.product((0, 15, 16, 17, 47, 300), (0, 16, 31, 33, 500)):
+        text = " . " * 30 + "a" * before + "7" + "b" * after + " . " * 30
+        ((starts, tags),) = personal_data.text_tags({}, [text])
+        marked = {start + k for start, row in zip(starts.tolist(), tags, strict=True) for k in range(16, 48) if row[k]}
+        assert marked == set(range(90, 91 + before + after))
+
+
 @pytest.mark.parametrize("fit, add, label", [(toxicity.fit_toxicity, toxicity.add_toxicity, "toxic"),
                                              (quality.fit_quality, quality.add_quality, "quality")])
 def test_classifiers_on_held_out_documents(spark, fit, add, label):
@@ -234,3 +262,10 @@ def test_pipeline_keeps_clean_documents(spark, small):
     docs = corpus_pipeline.run(spark, small)
     assert docs.columns == [*spark.read.parquet(f"{small}/documents.parquet").columns, "token_ids", "n_tokens"]
     assert 100 < docs.count() <= 200
+
+
+def test_a_corpus_without_labels_passes_the_toxicity_stage(spark, tmp_path):
+    docs = table(spark, [*ODD, prose(1)])
+    spark.createDataFrame([], "doc_id long, quality int, toxic int").write.parquet(f"{tmp_path}/labels.parquet")
+    kept = corpus_pipeline.remove_toxic(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns and kept.count() == docs.count()
