@@ -23,9 +23,9 @@ def _only(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that are more likely toxic than not."""
+    """Drop documents that are more likely toxic than not; without labels, nothing is known and all stay."""
     model = toxicity.fit_toxicity(docs, spark.read.parquet(f"{folder.rstrip('/')}/labels.parquet"))
-    return toxicity.add_toxicity(docs, model, "__toxicity").where("`__toxicity` < 0.5").drop("__toxicity")
+    return toxicity.add_toxicity(docs, model, "__toxicity").where("`__toxicity` <= 0.5").drop("__toxicity")
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
