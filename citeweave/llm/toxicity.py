@@ -1,11 +1,12 @@
 """Toxicity by two class-conditional Kneser-Ney character models.
 
-One model is counted on toxic documents and one on ordinary ones.  Both share
-the lower-order continuation counts they back off to, so a rare expression is
-judged by the company its letters keep in all documents and not by chance.  A
-document's evidence is the difference of the two log-likelihoods, normalised by
-length, over the whole text and over its most suspicious passages: a few
-insults in a very long document count as much as in a short one.
+One model is counted on toxic documents and one on ordinary ones.  Each backs
+off to its own shorter n-grams, and both at last to the same shortest ones, so a
+rare expression is judged by the company its letters keep.  An n-gram that the
+models do not hold is judged by its last bytes.  A document's evidence is the
+difference of the two log-likelihoods, normalised by length, over the whole text
+and over its most suspicious passages: a few insults in a very long document
+count as much as in a short one.
 
 Counts are of documents, not occurrences, so one document that repeats itself
 weighs no more than any other.  The models are fitted on at most
@@ -28,11 +29,13 @@ from citeweave.llm.text_arrays import byte_grams, text_slices
 from citeweave.session import materialize
 
 ORDER = 6
+SHARED = 2  # bytes of the n-grams that both classes back off to
 DISCOUNT = 0.75
 FIT_DOCUMENTS = 20_000
 MODEL_GRAMS = 1 << 20
-RARE = 3
+RARE = 3  # n-grams in fewer counted documents are judged like unseen ones
 WINDOWS = (8, 16, 32)
+UNSEEN = 4  # bytes by which an n-gram is judged that the models do not hold
 SLOT_BITS = 22
 FOLDS, HELD_OUT = 5, 0
 
@@ -58,22 +61,41 @@ def document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                 names=["gram", "toxic", "ordinary"])
 
 
-def kneser_ney_ratio(grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
-    """log p(last byte | bytes before it) in toxic text minus the same in ordinary text."""
-    low = np.uint64((1 << 8 * (ORDER - 1)) - 1)
+def likelihood(grams: np.ndarray, counts: np.ndarray, both: np.ndarray, order: int = ORDER) -> np.ndarray:
+    """Kneser-Ney p(last byte | bytes before it) of one class, for distinct n-grams of ``order`` bytes.
+
+    ``counts`` are the class's, ``both`` those of both classes.  A shorter
+    n-gram counts the distinct longer ones that end in it.  The class backs
+    off to its own shorter n-grams and at last to those of ``SHARED`` bytes,
+    which are counted over both classes.
+    """
+    counts = both if order == SHARED else counts
     context = np.unique(grams >> np.uint64(8), return_inverse=True)[1]
-    shorter = np.unique(grams & low, return_inverse=True)[1]
-    shorter_context = np.unique((grams & low) >> np.uint64(8), return_inverse=True)[1]
-    # Shared backoff: in how many contexts the shorter n-gram occurs, in either class.
-    shared = np.bincount(shorter)[shorter] / np.bincount(shorter_context)[shorter_context]
+    total, kinds = np.bincount(context, counts)[context], np.bincount(context, counts > 0)[context]
+    if order == SHARED:
+        return counts / total
+    shorter, place = np.unique(grams & np.uint64((1 << 8 * (order - 1)) - 1), return_inverse=True)
+    backoff = likelihood(shorter, np.bincount(place, counts > 0), np.bincount(place, both > 0), order - 1)[place]
+    return np.where(total > 0, (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * kinds * backoff) / np.maximum(total, 1), backoff)
+
+
+def kneser_ney_ratio(grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray, order: int = ORDER) -> np.ndarray:
+    """log p(last byte | bytes before it) in toxic text minus the same in ordinary text."""
+    both = toxic + ordinary
+    return np.log(likelihood(grams, toxic, both, order) / likelihood(grams, ordinary, both, order))
 
-    def likelihood(counts: np.ndarray) -> np.ndarray:
-        total = np.bincount(context, counts)[context]
-        kinds = np.bincount(context, counts > 0)[context]
-        seen = (np.maximum(counts - DISCOUNT, 0) + DISCOUNT * kinds * shared) / np.maximum(total, 1)
-        return np.where(total > 0, seen, shared)
 
-    return np.log(likelihood(toxic) / likelihood(ordinary))
+def ratio_table(grams: np.ndarray, toxic: np.ndarray, ordinary: np.ndarray) -> np.ndarray:
+    """Log ratios by slot: n-grams of ``ORDER`` bytes in the first row (NaN where none is known), of ``UNSEEN`` bytes in the second."""
+    table = np.full((2, 1 << SLOT_BITS), np.nan, np.float32)
+    if len(grams):
+        table[0, _slots(grams)] = kneser_ney_ratio(grams, toxic, ordinary)  # of two n-grams in one slot, the more frequent stays
+        for order in range(ORDER - 1, UNSEEN - 1, -1):
+            grams, place = np.unique(grams & np.uint64((1 << 8 * order) - 1), return_inverse=True)
+            toxic, ordinary = np.bincount(place, toxic > 0), np.bincount(place, ordinary > 0)
+        table[1, _slots(grams)] = kneser_ney_ratio(grams, toxic, ordinary, UNSEEN)
+    table[1] = np.nan_to_num(table[1])
+    return table
 
 
 def evidence(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
@@ -83,7 +105,10 @@ def evidence(texts: pa.Array, ratios: np.ndarray) -> np.ndarray:
         start, end = offsets[:-1], offsets[1:]
         grams, whole = byte_grams(data, offsets, ORDER)
         total = np.zeros(len(data) + max(WINDOWS) + 2)
-        total[1:len(grams) + 1] = np.cumsum(np.where(whole, ratios[_slots(grams)], 0))
+        known = ratios[0, _slots(grams)]
+        unseen = np.flatnonzero(np.isnan(known))
+        known[unseen] = ratios[1, _slots(grams[unseen] & np.uint64((1 << 8 * UNSEEN) - 1))]
+        total[1:len(grams) + 1] = np.cumsum(np.where(whole, known, 0))
         total[len(grams) + 1:] = total[len(grams)]
         columns = []
         for width in WINDOWS:
@@ -122,11 +147,7 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, n
               .groupBy("gram").agg(F.sum("toxic").alias("toxic"), F.sum("ordinary").alias("ordinary"))
               .withColumn("n", F.col("toxic") + F.col("ordinary")).where(F.col("n") >= RARE))
     counts = most_frequent(materialize(counts, "toxic-counts"), "n", MODEL_GRAMS).toArrow().to_pandas().sort_values(["n", "gram"])
-    ratios = np.zeros(1 << SLOT_BITS, np.float32)
-    if len(counts):
-        grams = counts.gram.to_numpy().view(np.uint64)
-        values = kneser_ney_ratio(grams, counts.toxic.to_numpy(), counts.ordinary.to_numpy())
-        ratios[_slots(grams)] = values  # of two n-grams in one slot, the more frequent stays
+    ratios = ratio_table(counts.gram.to_numpy().view(np.uint64), counts.toxic.to_numpy(), counts.ordinary.to_numpy())
     shared = documents.sparkSession.sparkContext.broadcast(ratios)
     seen = map_texts(sample.where(~counted), lambda texts: [list(evidence(texts, shared.value))],
                      "evidence array<double>").select("label", "evidence").toArrow().to_pandas()

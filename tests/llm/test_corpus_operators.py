@@ -249,6 +249,35 @@ def test_classifiers_on_held_out_documents(spark, fit, add, label):
     assert {row.score for row in unlabelled} == {0.5}
 
 
+def test_toxicity_ratios_equal_a_direct_kneser_ney_computation():
+    rng = random.Random(12)
+    grams = sorted({bytes(rng.choices(b"abc", k=toxicity.ORDER)) for _ in range(150)})
+    counts = {side: {gram: rng.choice([0, 0, 1, 2, 9]) for gram in grams} for side in ("toxic", "ordinary")}
+    counts["toxic"] = {gram: n or int(not counts["ordinary"][gram]) for gram, n in counts["toxic"].items()}
+
+    def shortened(table):
+        """Each shorter n-gram counts the distinct longer ones with a count that end in it."""
+        return collections.Counter({gram[1:]: 0 for gram in table}) + collections.Counter(gram[1:] for gram, n in table.items() if n)
+
+    def probability(gram, own, both):
+        if len(gram) == toxicity.SHARED:
+            return both[gram] / sum(n for other, n in both.items() if other[:-1] == gram[:-1])
+        backoff = probability(gram[1:], shortened(own), shortened(both))
+        following = [n for other, n in own.items() if other[:-1] == gram[:-1] and n]
+        if not following:
+            return backoff
+        return (max(own.get(gram, 0) - toxicity.DISCOUNT, 0) + toxicity.DISCOUNT * len(following) * backoff) / sum(following)
+
+    both = {gram: counts["toxic"][gram] + counts["ordinary"][gram] for gram in grams}
+    want = [math.log(probability(gram, counts["toxic"], both) / probability(gram, counts["ordinary"], both)) for gram in grams]
+    codes = np.array([int.from_bytes(gram) for gram in grams], np.uint64)
+    toxic, ordinary = (np.array([counts[side][gram] for gram in grams]) for side in ("toxic", "ordinary"))
+    assert toxicity.kneser_ney_ratio(codes, toxic, ordinary) == pytest.approx(want)
+    table = toxicity.ratio_table(codes, toxic, ordinary)
+    assert table[0, toxicity._slots(codes)] == pytest.approx(want, rel=1e-5)
+    assert np.isnan(table[0]).sum() == table.shape[1] - len(codes) and not np.isnan(table[1]).any()
+
+
 def test_urls_follow_the_longest_rule_and_mined_ones(spark):
     rules = [("block", "net", "/"), ("allow", "example.net", "/en/")]
     urls = ["http://A.example.NET/en/1?x#y", "https://b.net/fr/2", "http://b.net", "no scheme", None, "x://h?://z/en/", "http://planet/en/"]
