@@ -6,18 +6,33 @@ import hashlib
 import json
 import uuid
 from collections.abc import Callable, Sequence
+from functools import cache
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from citeweave import __version__
 from citeweave.session import shared_folder
 
+CODE = ("functions", "operators", "plans")  # sub-packages that decide what a stored table holds
+
+
+@cache
+def code_version() -> str:
+    """A digest of the package's code, so that a new release does not read what an older one stored."""
+    digest = hashlib.sha256()
+    for part in CODE:
+        folder = files("citeweave") / part
+        for file in sorted(folder.iterdir(), key=lambda file: file.name):
+            if file.name.endswith(".py"):
+                digest.update(file.read_bytes())
+    return digest.hexdigest()
+
 
 def input_version(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and times of all files under ``path``; the files themselves are not opened."""
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
-    state = files.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path)
+    state = found.agg(F.count(F.lit(1)), F.sum("length"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
     return ":".join(map(str, [path, *state]))
 
 
@@ -26,13 +41,13 @@ def stored_table(spark: SparkSession, name: str, inputs: Sequence[str], paramete
     """The table that ``build`` makes from ``inputs`` (paths), computed only if it is not stored yet.
 
     The stored table's name holds a digest of the input files' state, of
-    ``parameters`` (anything JSON can write) and of the package version.  So
+    ``parameters`` (anything JSON can write) and of the package's code.  So
     a changed input or parameter gives a new table, and older ones are never
     read again; they may be deleted at any time when no job runs.  A table
     counts only once Spark has marked it as complete, and each attempt writes
     to a folder of its own: a lost or parallel run does no harm.
     """
-    state = json.dumps([__version__, parameters, *(input_version(spark, path) for path in inputs)])
+    state = json.dumps([code_version(), parameters, *(input_version(spark, path) for path in inputs)])
     prefix = f"{shared_folder(spark)}/{name}-{hashlib.sha256(state.encode()).hexdigest()[:32]}"
     pattern = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{prefix}-*/_SUCCESS")
     complete = pattern.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(pattern)

@@ -2,6 +2,7 @@
 
 import os
 import shutil
+import uuid
 
 import pytest
 
@@ -27,17 +28,20 @@ def test_a_table_is_rebuilt_only_when_something_changes(spark, tmp_path):
 
 
 def test_a_broken_off_attempt_is_not_read(spark, tmp_path):
-    source = f"{tmp_path}/numbers.parquet"
+    source, name = f"{tmp_path}/numbers.parquet", f"attempt-{uuid.uuid4().hex}"
     spark.range(3).write.parquet(source)
 
+    def folders():
+        return [folder for folder in os.listdir(shared_folder(spark)) if folder.startswith(name)]
+
     def count():
-        return stored_table(spark, "attempt", [source], str(tmp_path), lambda: spark.read.parquet(source)).count()
+        return stored_table(spark, name, [source], str(tmp_path), lambda: spark.read.parquet(source)).count()
 
     assert count() == 3
-    (folder,) = [name for name in os.listdir(shared_folder(spark)) if name.startswith("attempt-")]
+    (folder,) = folders()
     os.remove(os.path.join(shared_folder(spark), folder, "_SUCCESS"))
     assert count() == 3
-    assert len([name for name in os.listdir(shared_folder(spark)) if name.startswith("attempt-")]) == 2
+    assert len(folders()) == 2
 
 
 def test_reports_share_one_consolidation(spark, small, tmp_path, monkeypatch):
