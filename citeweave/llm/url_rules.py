@@ -2,7 +2,9 @@
 
 A curated rule blocks or allows a host with its subdomains below a path.  The
 URLs that such rules decide are labelled examples: FP-growth finds combinations
-of URL tokens that go with a verdict.  Rules are pruned by support and
+of URL tokens that go with a verdict.  All other URLs count as examples without
+one, so a combination is a rule only where the curated rules decide nearly all
+URLs that fit it.  Rules are pruned by support and
 confidence, and a rule is dropped if a shorter one inside it is at least as
 sure.  The others are matched to the remaining URLs by an inverted index from
 token to rule.
@@ -52,10 +54,12 @@ def _add_tokens(parts: DataFrame) -> DataFrame:
 def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> list[tuple]:
     """(tokens, verdict, confidence, support) of the pruned rules, surest first, from (tokens, verdict) rows.
 
+    Rows with a null verdict lower the confidence of all rules that fit them.
     At most ``MOST_RULES`` rules return to the driver; support bounds their
     number long before that.
     """
-    baskets = labelled.select(F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict")).alias("items"))
+    baskets = labelled.select(F.when(F.col("verdict").isNull(), F.col("tokens")).otherwise(
+        F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
     found = (FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets).associationRules
              .where(F.col("consequent")[0].startswith("verdict:"))
              .where(~F.exists("antecedent", lambda item: item.startswith("verdict:")))
@@ -102,7 +106,6 @@ def judge_urls(pages: DataFrame, curated: list[tuple[str, str, str]]) -> DataFra
         fits = ((F.col("host") == name) | F.col("host").endswith("." + name)) & F.col("path").startswith(prefix)
         rule, verdict = F.when(fits, name + prefix).otherwise(rule), F.when(fits, decision).otherwise(verdict)
     parts = parts.select("*", rule.alias("rule"), verdict.alias("verdict"), F.concat("host", F.lit("\n"), "path").alias("text"))
-    labelled = _add_tokens(parts.where("verdict is not null").select("verdict", "text"))
-    rules = mine_rules(labelled)
+    rules = mine_rules(_add_tokens(parts.select("verdict", "text")))
     return map_texts(parts, _match(rules), "mined string").select(
         "page_id", "host", "path", "rule", F.coalesce("verdict", "mined").alias("verdict"))

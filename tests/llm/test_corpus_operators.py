@@ -287,6 +287,17 @@ def test_urls_follow_the_longest_rule_and_mined_ones(spark):
                    3: ("", "", None), 4: ("", "", None), 5: ("h", "", None), 6: ("planet", "/en/", None), 7: ("a.example.net", "/en/1", "example.net/en/")}
 
 
+def test_mined_rules_hold_for_nearly_all_urls_that_fit_them(spark):
+    """Every .net host is blocked by hand, but only one of many .com hosts is, and that says nothing about the others."""
+    urls = [f"http://a{k % 5}.shop.net/deals/{k}" for k in range(60)] + [f"http://bad.com/de/{k}" for k in range(60)]
+    urls += [f"http://c{k}.com/en/{k}" for k in range(60)] + ["http://deals.shop.org/deals/1", "http://other.com/de/1"]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
+    rows = {r.page_id: r for r in url_rules.judge_urls(pages, [("block", "net", "/"), ("block", "bad.com", "/de/")]).collect()}
+    assert {rows[k].verdict for k in range(120)} == {"block"}
+    assert {rows[k].verdict for k in range(120, 180)} == {"allow"}
+    assert (rows[180].rule, rows[180].verdict) == (None, "block")  # its words are those of the blocked shops
+
+
 def test_pipeline_keeps_clean_documents(spark, small):
     docs = corpus_pipeline.run(spark, small)
     assert docs.columns == [*spark.read.parquet(f"{small}/documents.parquet").columns, "token_ids", "n_tokens"]
