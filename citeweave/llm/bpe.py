@@ -5,7 +5,8 @@ prefixes: it is the one token that ends the word and that BPE would leave apart
 from the last token before it.  So the distinct words of a batch form a trie, the
 last-token state passes from each prefix to those below it, and every prefix
 that words share is encoded once.  Frequent words stay in a bounded cache from
-batch to batch.
+batch to batch.  Words of more than ``DEPTH`` bytes, which hardly ever share
+such a prefix, are merged one by one in time nearly proportional to their length.
 
 Texts are cut before a blank that follows a visible character.  BPE never joins
 anything across such a place, so the parts can be encoded apart.
@@ -15,6 +16,8 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
+from heapq import heapify, heappop, heappush
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +31,7 @@ from citeweave.llm.vocabulary import PIECE_PATTERN, Vocabulary, parse_vocabulary
 CACHED_PARTS = 400_000
 CACHED_PAIRS = 800_000
 BATCH_CHARS = 4_000_000
-DEPTH = 32  # bytes of the words that go through the trie; longer ones are walked alone
+DEPTH = 32  # bytes of the words that go through the trie; longer ones are merged alone, by a queue
 WHITE = "\t-\r \x85\xa0  -     　"
 _IRREGULAR = re.compile(rf"^ |[{WHITE}] ")
 _CUT = re.compile(rf"(?<=[^{WHITE}])(?= )")
@@ -44,7 +47,6 @@ class WordTrie:
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.longest = max(map(len, vocabulary.ids))
         halves = {whole: pair for pair, whole in vocabulary.merges.items()}
         self.rank = {whole: rank for rank, whole in enumerate(vocabulary.merges.values())}
         self.halves = halves
@@ -97,19 +99,30 @@ class WordTrie:
         return free[place]
 
     def _encode_long(self, word: bytes) -> bytes:
-        """One word of any length, prefix by prefix."""
-        last = [0]
-        for end in range(1, len(word) + 1):
-            for start in range(max(0, end - self.longest), end):
-                token = self.vocabulary.ids.get(word[start:end])
-                if token is not None and (not start or self._may_follow(np.array([last[start]]), np.array([token]))[0]):
-                    break
-            last.append(token)
-        tokens, end = [], len(word)
-        while end:
-            tokens.append(last[end])
-            end -= self.lengths[last[end]]
-        return np.array(tokens[::-1], "<u4").tobytes()
+        """One word of any length: a queue of possible merges, lowest rank first and of equal ones the leftmost."""
+        merges, rank, size = self.vocabulary.merges, self.rank, len(word)
+        letters = [self.vocabulary.ids[bytes([letter])] for letter in range(256)]
+        tokens = [letters[letter] for letter in word] + [-1]
+        after, before = list(range(1, size + 2)), list(range(-1, size))
+        bits = size.bit_length()
+        queue = [rank[joined] << bits | place for place, joined in enumerate(map(merges.get, pairwise(tokens)))
+                 if joined is not None]
+        heapify(queue)
+        while queue:
+            best = heappop(queue)
+            place = best & ((1 << bits) - 1)
+            follower = after[place]
+            joined = merges.get((tokens[place], tokens[follower]))
+            if joined is None or rank[joined] != best >> bits:
+                continue  # one of the two tokens has been merged since
+            tokens[place], tokens[follower] = joined, -1
+            after[place] = follower = after[follower]
+            before[follower] = place
+            for left, right in ((before[place], place), (place, follower)):
+                joined = merges.get((tokens[left], tokens[right])) if left >= 0 else None
+                if joined is not None:
+                    heappush(queue, rank[joined] << bits | left)
+        return np.array([token for token in tokens if token >= 0], "<u4").tobytes()
 
     def encode_words(self, words: Iterable[bytes]) -> dict[bytes, bytes]:
         """Ids of each distinct word, as little-endian unsigned 32-bit integers.

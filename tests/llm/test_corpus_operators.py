@@ -55,6 +55,16 @@ def test_encoding_equals_the_tokenizers_library(tokenizer, pieces):
         assert trie.decode(ids) == library.decode(want, skip_special_tokens=False) == text
 
 
+def test_words_beyond_the_trie_equal_the_library(tokenizer):
+    rng = random.Random(5)
+    words = ["".join(rng.choices(letters, k=rng.randint(20, 400)))
+             for letters in ["ab", "interationalsed", "aaaaaaab", "中文字é", "=-", "0123456789"] for _ in range(60)]
+    words.append("".join(rng.choices("ACGT", k=300_000)))
+    library, trie = Tokenizer.from_str(tokenizer), bpe.WordTrie(parse_vocabulary(tokenizer))
+    for word, ids in zip(words, trie.encode_texts(words), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(word, add_special_tokens=False).ids
+
+
 def test_spliced_counts_equal_whole_counts(tokenizer, pieces):
     library = Tokenizer.from_str(tokenizer)
     counter = token_counts.TokenCounter(parse_vocabulary(tokenizer), chunk=60, overlap=4)
