@@ -227,7 +227,7 @@ def corpus_scores(documents: DataFrame) -> DataFrame:
             yield _packed(parts, 0, found, counts.astype(np.uint64), None)
 
     def by_part(rows: DataFrame) -> DataFrame:
-        return rows.repartition(parts, "part").sortWithinPartitions("part", "kind")
+        return rows.repartitionById(parts, "part").sortWithinPartitions("part", "kind")
 
     table = materialize(by_part(texts.mapInArrow(pair_counts, _COUNTS)).mapInArrow(_merged_counts, _COUNTS), "pair-counts")
     top = most_frequent(table.select("pairs", "amounts").mapInArrow(_head, "pair long, n long"), "n", HEAD_PAIRS)
@@ -238,7 +238,7 @@ def corpus_scores(documents: DataFrame) -> DataFrame:
         return np.log(BACKOFF * vocabulary.value[2][ids] / total)
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Pairs to look up, and (part -1) what is known at once: word counts, first words and frequent pairs."""
+        """Pairs to look up, and (kind 2) what is known at once: word counts, first words and frequent pairs."""
         singles = vocabulary.value[2]
         for batch in _pieces(batches):
             ids, rows, follows, frequent, codes = _pairs(batch.column(1), *vocabulary.value[:2])
@@ -250,7 +250,8 @@ def corpus_scores(documents: DataFrame) -> DataFrame:
             wanted = frequent & ~ready
             sums = np.stack([np.bincount(rows, minlength=len(docs)).astype(np.float64),
                              np.bincount(rows[ready], scores[ready], len(docs))])
-            yield pa.RecordBatch.from_arrays([pa.array([-1], pa.int32()), pa.array([1], pa.int32()), pa.array([b""], pa.binary()),
+            part = int(mix(docs[:1].view(np.uint64)).sum() % np.uint64(parts))  # any will do, but not one for all batches
+            yield pa.RecordBatch.from_arrays([pa.array([part], pa.int32()), pa.array([2], pa.int32()), pa.array([b""], pa.binary()),
                                               pa.array([sums.tobytes()], pa.binary()), pa.array([docs.tobytes()], pa.binary())],
                                              names=["part", "kind", "pairs", "amounts", "docs"])
             yield _packed(parts, 1, codes[wanted], rows[wanted].astype(np.uint16 if len(docs) <= 65536 else np.uint32), docs)
@@ -269,7 +270,7 @@ def corpus_scores(documents: DataFrame) -> DataFrame:
                     continue
                 ids_of_docs = batch.column(4)[k].as_py()
                 docs = np.frombuffer(ids_of_docs, np.int64)
-                if now < 0:
+                if kind == 2:
                     found = amounts.view(np.float64).reshape(2, -1)
                 else:
                     rows = amounts.view(np.uint16 if len(docs) <= 65536 else np.uint32)
