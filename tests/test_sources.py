@@ -35,6 +35,34 @@ def test_json_array_files_round_trip(spark, small, scratch):
     assert normalized(got.collect()) == normalized(want.collect())
 
 
+@pytest.mark.parametrize("indent", [None, 1])
+@pytest.mark.parametrize("split", [300, 4_000, 100_000])
+def test_large_json_arrays_are_cut_into_equal_records(spark, scratch, split, indent):
+    """Made-up titles full of braces, quotes and backslashes, records longer than a split, and an empty array."""
+    titles = ["}, {", '"}', "\\", '\\"}{', "{" * 5, "[é]", "", None, "x}" * 300]
+    rows = [{"id": f"{k}", "title": titles[k % 9], "publisher": {"title": titles[k % 7]}, "subjects": titles[:k % 5]} for k in range(80)]
+    for name, records in {"a": rows[:60], "b": rows[60:], "none": []}.items():
+        with open(f"{scratch}/{name}.json", "w") as fh:
+            json.dump(records, fh, indent=indent, ensure_ascii=False)
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", str(split))
+    try:
+        got = files.read_json_arrays(spark, scratch, split_above=0).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    want = spark.createDataFrame(rows, files.CORPUS_SCHEMA).collect()
+    assert normalized(got) == normalized(want) == normalized(files.read_json_arrays(spark, scratch).collect())
+
+
+@pytest.mark.parametrize("text", ['[{"id": "1"}, {"id": "2"', '[{"id": "1"}', '[{"id": "1"}, 5, {"id": "2"}]', '[{"id": 1 2}]'])
+@pytest.mark.parametrize("split_above", [0, 1000])
+def test_broken_json_arrays_fail_the_read(spark, scratch, text, split_above):
+    with open(f"{scratch}/a.json", "w") as fh:
+        fh.write(text)
+    with pytest.raises(Exception, match="(?i)json"):
+        files.read_json_arrays(spark, scratch, split_above=split_above).collect()
+
+
 def test_corpus_job_writes_table_and_refuses_repeated_ids(spark, small, scratch):
     rows = _records(f"{small}/citation_assertions.parquet")
     os.makedirs(f"{scratch}/in")
