@@ -55,8 +55,9 @@ def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float
     """(tokens, verdict, confidence, support) of the pruned rules, surest first, from (tokens, verdict) rows.
 
     Rows with a null verdict lower the confidence of all rules that fit them.
-    At most ``MOST_RULES`` rules return to the driver; support bounds their
-    number long before that.
+    Rules reach the driver one by one, shorter ones first, and a redundant one is
+    dropped at once.  More than ``MOST_RULES`` others are an error: no rule is
+    left out, so ``support`` has to rise.
     """
     baskets = labelled.select(F.when(F.col("verdict").isNull(), F.col("tokens")).otherwise(
         F.array_append("tokens", F.concat(F.lit("verdict:"), "verdict"))).alias("items"))
@@ -65,11 +66,13 @@ def mine_rules(labelled: DataFrame, support: float = SUPPORT, confidence: float
              .where(~F.exists("antecedent", lambda item: item.startswith("verdict:")))
              .select(F.array_sort("antecedent").alias("tokens"), F.substring_index(F.col("consequent")[0], ":", -1).alias("verdict"),
                      "confidence", "support")
-             .orderBy(F.size("tokens"), F.desc("confidence"), F.desc("support"), "tokens").limit(MOST_RULES).collect())
+             .orderBy(F.size("tokens"), F.desc("confidence"), F.desc("support"), "tokens"))
     rules: list[tuple] = []
-    for row in found:
+    for row in found.toLocalIterator():
         tokens = frozenset(row.tokens)
         if not any(other <= tokens and sure >= row.confidence for other, _, sure, _ in rules):
+            if len(rules) == MOST_RULES:
+                raise ValueError(f"over {MOST_RULES} URL rules have a support of {support}; ask for more support")
             rules.append((tokens, row.verdict, row.confidence, row.support))
     return sorted(rules, key=lambda rule: (-rule[2], -rule[3], sorted(rule[0])))
 

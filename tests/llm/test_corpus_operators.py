@@ -308,6 +308,18 @@ def test_mined_rules_hold_for_nearly_all_urls_that_fit_them(spark):
     assert (rows[180].rule, rows[180].verdict) == (None, "block")  # its words are those of the blocked shops
 
 
+def test_redundant_rules_do_not_count_towards_the_bound(spark, monkeypatch):
+    """Blocked URLs that share eight tokens make 255 combinations; the eight single tokens say as much."""
+    shared, other = [f"word:{c}" for c in "abcdefgh"], ["host:org"]
+    rows = [(shared, "block")] * 30 + [(other, "allow")] * 30
+    labelled = spark.createDataFrame(rows, "tokens array<string>, verdict string")
+    monkeypatch.setattr(url_rules, "MOST_RULES", 9)
+    assert {tuple(tokens) for tokens, *_ in url_rules.mine_rules(labelled)} == {(token,) for token in shared + other}
+    monkeypatch.setattr(url_rules, "MOST_RULES", 8)
+    with pytest.raises(ValueError):
+        url_rules.mine_rules(labelled)
+
+
 def test_pipeline_keeps_clean_documents(spark, small):
     docs = corpus_pipeline.run(spark, small)
     assert docs.columns == [*spark.read.parquet(f"{small}/documents.parquet").columns, "token_ids", "n_tokens"]
