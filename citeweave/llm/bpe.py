@@ -50,6 +50,7 @@ class WordTrie:
         halves = {whole: pair for pair, whole in vocabulary.merges.items()}
         self.rank = {whole: rank for rank, whole in enumerate(vocabulary.merges.values())}
         self.halves = halves
+        self.letters = [vocabulary.ids[bytes([letter])] for letter in range(256)]
         self.lengths = np.array([len(piece) for piece in vocabulary.pieces])
         self.shift = np.cumprod(np.r_[np.uint64(1), np.full(DEPTH, BASE)])
         short = {piece: token for piece, token in vocabulary.ids.items() if len(piece) <= DEPTH}
@@ -101,8 +102,7 @@ class WordTrie:
     def _encode_long(self, word: bytes) -> bytes:
         """One word of any length: a queue of possible merges, lowest rank first and of equal ones the leftmost."""
         merges, rank, size = self.vocabulary.merges, self.rank, len(word)
-        letters = [self.vocabulary.ids[bytes([letter])] for letter in range(256)]
-        tokens = [letters[letter] for letter in word] + [-1]
+        tokens = [self.letters[letter] for letter in word] + [-1]
         after, before = list(range(1, size + 2)), list(range(-1, size))
         bits = size.bit_length()
         queue = [rank[joined] << bits | place for place, joined in enumerate(map(merges.get, pairwise(tokens)))
