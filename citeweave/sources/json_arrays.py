@@ -57,7 +57,7 @@ def _split_totals(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Records, and parts of those that cross a split's edge; ``begins`` is null for whole records."""
     def start(text: str) -> str:
-        text = text.lstrip(" \t\r\n,[﻿")
+        text = text.lstrip(" \t\r\n,[\ufeff")
         if not text.startswith("{"):
             raise ValueError(f"not an array of JSON objects: {now[0]} holds {text[:80]!r} between two records")
         return text
