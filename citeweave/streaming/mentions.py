@@ -76,13 +76,15 @@ def read_mention_table(spark: SparkSession, output: str) -> DataFrame:
 def mention_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Run the streaming ingest over the landed mention table and read the result.
 
-    The checkpoint and output go to fresh folders under the session's
-    checkpoint folder.
+    All files that have landed go into one micro-batch: each batch opens and
+    commits the whole state, so a batch per file would take longer the more
+    files the table has.  The checkpoint and output go to fresh folders under
+    the session's checkpoint folder.
     """
     output = scratch_path(spark, "mention-stream-out")
     checkpoint = scratch_path(spark, "mention-stream-ckpt")
     # A pattern, so that the table may be one file or a folder of part files.
-    source = mention_source(spark, f"{folder.rstrip('/')}/text_mentions[.]parquet", max_files_per_trigger=1)
+    source = mention_source(spark, f"{folder.rstrip('/')}/text_mentions[.]parquet")
     query = start_mention_ingest(spark, source, output, checkpoint)
     query.awaitTermination()
     return read_mention_table(spark, output)
