@@ -62,3 +62,14 @@ def test_mention_files_with_different_columns_and_without_a_header(spark, tmp_pa
     (tmp_path / "pdb.csv").write_text("1ABC,PMC1,1,MED\n")
     with pytest.raises(Exception, match="no header line in .*pdb.csv"):
         files.read_accession_csvs(spark, str(tmp_path)).collect()
+
+
+def test_rows_of_mention_files_are_not_sorted_to_find_headers(spark, tmp_path):
+    (tmp_path / "geo.csv").write_text("geo,PMCID,EXTID,SOURCE\nGSE1,PMC1,1,MED\n")
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    try:
+        plan = files.read_accession_csvs(spark, str(tmp_path))._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "SortMergeJoin" not in plan and "BroadcastHashJoin" in plan
