@@ -4,6 +4,7 @@ All texts here are made up for the tests.
 """
 
 import random
+import tracemalloc
 
 import duckdb
 import numpy as np
@@ -21,6 +22,16 @@ def test_level_products_equal_direct_differences():
         assert (source_audit.price_differences(a, b) == want).all()
 
 
+def test_memory_of_level_products_is_bounded():
+    rng = np.random.default_rng(3)
+    prices = rng.integers(1, 1 << 30, (4096, 64))  # hardly any two alike, so that a block has as many levels as entries
+    tracemalloc.start()
+    source_audit.price_differences(prices, prices)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+
+
 @pytest.mark.parametrize("block", [None, 3])
 def test_audit_equals_sql(spark, tmp_path, monkeypatch, block):
     if block:  # many blocks of terms and sources
